@@ -217,3 +217,11 @@ CHECK_RAW_TABLES_SQL = (
 MATERIALIZE_TABLE_SQL = BUREAU_STATUS_ROLLUP_SQL
 BUILD_APPLICANT_WIDE_TABLE_SQL = APPLICANT_WIDE_TABLE_SQL
 EXPORT_WIDE_TABLE_CSV_SQL = APPLICANT_WIDE_TABLE_SQL
+
+SELECT_BY_ROLE_SQL = f"""
+WITH d AS (SELECT column_name, column_type, ROW_NUMBER() OVER () AS position FROM (DESCRIBE {APPLICANT_WIDE_TABLE_SQL}))
+SELECT column_name,
+       CASE WHEN column_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS role,
+       CAST(position AS INTEGER) AS position
+FROM d WHERE column_name NOT IN ('sk_id_curr', 'target')
+"""
