@@ -8,6 +8,9 @@ feature list travels with them as a JSON file next to the saved pipeline.
 from __future__ import annotations
 
 import json
+import math
+import time
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.features import ContinuousStandardizer
 from riskframe.operators.cleaning import MedianImputer
+from riskframe.sources.raw import _fs, list_names
 
 
 def class_weights(df: DataFrame, label: str = "target") -> DataFrame:
@@ -92,18 +96,182 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str], threshold: float
     return out
 
 
-def save_model(model: PipelineModel, path: str, features: list[str], extra: dict | None = None) -> None:
-    """Save the fitted pipeline and, beside it, its ordered feature list."""
-    model.write().save(f"{path}/pipeline")
-    meta = {"features": features, **(extra or {})}
-    session = SparkSession.getActiveSession()
-    session.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(
-        f"{path}/features"
-    )
+class ModelStore:
+    """Named, versioned saved models below ``root``.
+
+    A save writes the fitted classifier pipeline, the fitted feature pipeline
+    (the cleaning statistics and indicator set the model was trained with)
+    and the ordered feature list into a new version folder, then a commit
+    marker; :meth:`load` returns the latest committed version, so a failed
+    save never hides the previous model.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def save(self, name: str, model: PipelineModel, features: list[str], feature_pipeline=None,
+             extra: dict | None = None) -> str:
+        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}/{version}"
+        model.write().save(f"{path}/classifier")
+        if feature_pipeline is not None:
+            feature_pipeline.write().save(f"{path}/feature_pipeline")
+        meta = {"features": list(features), "has_feature_pipeline": feature_pipeline is not None, **(extra or {})}
+        # A single metadata record: one small text file.
+        self.spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
+            "errorifexists"
+        ).text(f"{path}/meta")
+        fs, marker = _fs(self.spark, f"{self.root}/{name}/_committed/{version}")
+        fs.create(marker, False).close()
+        return path
+
+    def exists(self, name: str) -> bool:
+        return bool(list_names(self.spark, f"{self.root}/{name}/_committed"))
+
+    def load(self, name: str, spark: SparkSession | None = None):
+        """``(classifier, features, feature_pipeline or None, meta)`` of the latest save."""
+        session = spark or self.spark
+        versions = sorted(list_names(session, f"{self.root}/{name}/_committed"))
+        if not versions:
+            raise FileNotFoundError(f"no saved model '{name}' below {self.root}")
+        path = f"{self.root}/{name}/{versions[-1]}"
+        meta = json.loads(session.read.text(f"{path}/meta").first()[0])
+        pipe = PipelineModel.load(f"{path}/feature_pipeline") if meta.get("has_feature_pipeline") else None
+        return PipelineModel.load(f"{path}/classifier"), meta["features"], pipe, meta
+
+
+# -- fitted boosted trees -------------------------------------------------------------
+
+
+def split_gain_table(spark: SparkSession, ensemble, features: list[str]) -> DataFrame:
+    """Total split gain and split count per feature over all trees (0 for unused features).
+
+    Built from the fitted trees' arrays, whose size is bounded by trees x
+    nodes, so the table has one row per feature.
+    """
+    import numpy as np
+
+    gain = np.zeros(len(features))
+    splits = np.zeros(len(features), dtype=np.int64)
+    for tree in ensemble.trees:
+        inner = tree.feature >= 0
+        np.add.at(gain, tree.feature[inner], tree.gain[inner])
+        np.add.at(splits, tree.feature[inner], 1)
+    rows = [(f, float(g), int(s)) for f, g, s in zip(features, gain, splits)]
+    return spark.createDataFrame(rows, "feature string, gain double, splits long")
+
+
+def top_features(gains: DataFrame, k: int = 30) -> DataFrame:
+    """The ``k`` features with the largest gain (ties by name), ranked from 1."""
+    order = Window.orderBy(F.col("gain").desc(), F.col("feature"))
+    ranked = gains.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("rank", "feature", "gain", "splits")
+
+
+def round_scores(model: PipelineModel, ensemble, rows: DataFrame, features: list[str], key: str = "sk_id_curr",
+                 label: str = "target") -> DataFrame:
+    """(round, key, label, margin) for every row and boosting round of ``model``.
+
+    The fitted trees travel with the task; each Arrow batch of rows is pushed
+    through all trees at once with numpy and the running margins are emitted.
+    """
+    import numpy as np
+    import pandas as pd
+
+    assembled = model.stages[0].transform(rows).select(key, label, *features)
+    n_trees = len(ensemble.trees)
+    spec = ensemble.to_dict()
+
+    def per_batch(batches):
+        from riskframe.operators.trees import Ensemble, round_margins
+
+        ens = Ensemble.from_dict(spec)
+        for pdf in batches:
+            X = pdf[features].to_numpy(dtype=np.float64)
+            m = round_margins(ens, X)
+            yield pd.DataFrame(
+                {
+                    "round": np.tile(np.arange(1, n_trees + 1, dtype=np.int32), len(pdf)),
+                    key: np.repeat(pdf[key].to_numpy(), n_trees),
+                    label: np.repeat(pdf[label].to_numpy(), n_trees),
+                    "margin": m.reshape(-1),
+                }
+            )
+
+    schema = f"round int, {key} long, {label} long, margin double"
+    return assembled.mapInPandas(per_batch, schema)
+
+
+def auc_by_round(model: PipelineModel, ensemble, valid: DataFrame, features: list[str]) -> list[tuple[int, float]]:
+    """Validation ROC area of the first r trees for every round r (one row per round)."""
+    from riskframe.operators.metrics import roc_auc, threshold_table
+
+    scores = round_scores(model, ensemble, valid, features)
+    table = threshold_table(scores, model="round", label="target", prob="margin", buckets=16)
+    return sorted((int(r["model"]), r["auc_roc"]) for r in roc_auc(table).collect())
 
 
-def load_model(path: str) -> tuple[PipelineModel, dict]:
-    """Load a pipeline saved by :func:`save_model` with its feature list."""
-    session = SparkSession.getActiveSession()
-    meta = json.loads(session.read.text(f"{path}/features").first()[0])
-    return PipelineModel.load(f"{path}/pipeline"), meta
+def stop_round(aucs: list[tuple[int, float]], patience: int) -> tuple[int, int | None]:
+    """(best round, stop round): the first round ``patience`` rounds past the best so far."""
+    best_round, best = 0, -math.inf
+    for r, auc in aucs:
+        value = -math.inf if auc is None else auc
+        if value > best:
+            best_round, best = r, value
+        if r - best_round >= patience:
+            return best_round, r
+    return best_round, None
+
+
+def boost_with_early_stopping(train: DataFrame, valid: DataFrame, features: list[str], params: dict,
+                              max_rounds: int = 900, patience: int = 50, first_chunk: int = 100,
+                              label: str = "target"):
+    """Boost until ``patience`` rounds pass without a better validation ROC area.
+
+    Spark's booster cannot resume a fit, so the ensemble is fitted with a
+    round budget that doubles until the stopping round is inside it (its
+    trees do not depend on the budget, the fit being deterministic without
+    subsampling, and with a fixed seed otherwise). Returns the per-round table
+    (round, val_auc, kept) up to the stopping round, and the model cut at the
+    best round.
+    """
+    from riskframe.operators.trees import extract
+
+    budget = min(first_chunk, max_rounds)
+    while True:
+        model = boosted_pipeline(features, label, **{**params, "maxIter": budget}).fit(train)
+        aucs = auc_by_round(model, extract(model.stages[-1], len(features)), valid, features)
+        best, stop = stop_round(aucs, patience)
+        if stop is not None or budget >= max_rounds:
+            break
+        budget = min(max_rounds, max(2 * budget, best + patience + 1))
+    last = stop if stop is not None else budget
+    rows = [(r, auc, r == best) for r, auc in aucs if r <= last]
+    session = train.sparkSession
+    table = session.createDataFrame(rows, "round int, val_auc double, kept boolean")
+    kept = model if best == budget else truncate(model, best)
+    return table, kept
+
+
+def truncate(model: PipelineModel, n_trees: int) -> PipelineModel:
+    """The pipeline with its boosted classifier cut to the first ``n_trees`` trees."""
+    from pyspark.ml.classification import GBTClassificationModel
+
+    gbt = model.stages[-1]
+    jvm = gbt._java_obj
+    sc = SparkSession.getActiveSession().sparkContext
+    trees = jvm.trees()
+    weights = jvm.treeWeights()
+    cls = sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    kept_trees = sc._gateway.new_array(cls, n_trees)
+    kept_weights = sc._gateway.new_array(sc._jvm.double, n_trees)
+    for i in range(n_trees):
+        kept_trees[i] = trees[i]
+        kept_weights[i] = weights[i]
+    java_model = sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        jvm.uid(), kept_trees, kept_weights, jvm.numFeatures(), jvm.numClasses()
+    )
+    cut = GBTClassificationModel(java_model)
+    cut._transfer_params_from_java()
+    return PipelineModel([*model.stages[:-1], cut])
