@@ -144,9 +144,12 @@ def numeric_histograms(df: DataFrame, cols: list[str], bins: int = 30) -> DataFr
         .where(F.col("value").isNotNull())
     )
     # One stats row per column: a table bounded by the column count.
+    # Bin b covers [lo + b*w, lo + (b+1)*w): the bin is the number of inner edges at or below the value,
+    # counted on the edges themselves so that rounding in (x - lo) / w never moves a value across an edge.
+    inner_edges = F.sequence(F.lit(1), F.lit(bins - 1))
     binned = long.join(F.broadcast(stats), "column_name").withColumn(
         "bin",
-        F.least(F.floor((F.col("value") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)).cast("int"),
+        F.size(F.filter(inner_edges, lambda b: F.col("_lo") + b * F.col("_w") <= F.col("value"))).cast("int"),
     )
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select("column_name", "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
