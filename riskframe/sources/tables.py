@@ -60,7 +60,8 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a headed CSV folder.
 
     NULL is an empty field; text holding the delimiter, a quote or a line break
-    is quoted, with quotes doubled. Doubles are written in their shortest exact
+    is quoted, with quotes doubled; leading and trailing white space is kept.
+    Doubles are written in their shortest exact
     form, so reading back with the same schema gives the same values.
     """
     (
@@ -70,6 +71,8 @@ def write_csv(df: DataFrame, path: str) -> str:
         .option("quoteAll", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -83,7 +86,11 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        # An unquoted empty field is NULL and a quoted one ("") the empty text; naming U+0000, which
+        # real text does not hold, as the NULL marker keeps the reader from merging the two.
+        .option("nullValue", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
