@@ -35,36 +35,39 @@ def _rule_rows(table: str, counts: DataFrame) -> DataFrame:
 
 
 def check_raw_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Counts of rows, NULL keys, repeated keys, repeated rows and orphans."""
+    """Counts of rows, NULL keys, repeated keys, repeated rows and orphans.
+
+    Each table is grouped once by all its columns (distinct rows with their
+    multiplicity); every rule of that table, and its part in the orphan
+    checks of its children, reads the grouped rows, so each table is scanned
+    and shuffled once and the plan reuses that exchange.
+    """
+    grouped = {name: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) for name, df in tables.items()}
     parts = []
-    for name, df in tables.items():
-        ids = [c for c in ID_COLUMNS if c in df.columns]
+    for name, g in grouped.items():
+        ids = [c for c in ID_COLUMNS if c in tables[name].columns]
         null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ids]) if ids else F.lit(False)
+        rows = F.coalesce(F.sum("_n"), F.lit(0))
         aggs = [
-            F.count(F.lit(1)).cast("long").alias("rows"),
-            F.count_if(null_key).cast("long").alias("null_key"),
+            rows.cast("long").alias("rows"),
+            F.coalesce(F.sum(F.when(null_key, F.col("_n"))), F.lit(0)).cast("long").alias("null_key"),
         ]
         key = UNIQUE_KEYS.get(name)
         if key:
-            aggs.append((F.count(F.lit(1)) - F.count_distinct(key)).cast("long").alias("repeated_key"))
-        parts.append(_rule_rows(name, df.agg(*aggs)))
-        repeated = (
-            df.groupBy(*df.columns)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_row"))
-        )
-        parts.append(_rule_rows(name, repeated))
+            aggs.append((rows - F.count_distinct(key)).cast("long").alias("repeated_key"))
+        aggs.append(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_row"))
+        parts.append(_rule_rows(name, g.agg(*aggs)))
         if name in PARENTS:
             col, parent_names = PARENTS[name]
             parent_keys = reduce(
                 lambda a, b: a.unionByName(b),
-                [tables[p].select(col) for p in parent_names if p in tables],
+                [grouped[p].select(col) for p in parent_names if p in grouped],
             ).distinct()
             orphans = (
-                df.select(col)
+                g.select(col, "_n")
                 .where(F.col(col).isNotNull())
                 .join(parent_keys, col, "left_anti")
-                .agg(F.count(F.lit(1)).cast("long").alias("orphan"))
+                .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan"))
             )
             parts.append(_rule_rows(name, orphans))
     return reduce(lambda a, b: a.unionByName(b), parts)
