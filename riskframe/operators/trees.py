@@ -24,10 +24,16 @@ algorithm; computing it per leaf lets numpy work on whole batches of rows.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 from math import factorial
 
 import numpy as np
+from pyspark import cloudpickle
+
+# The array functions below run inside Python tasks. Shipping this module's code with the tasks (rather than
+# by name) means executors need only numpy, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass
