@@ -228,10 +228,10 @@ def boost_with_early_stopping(train: DataFrame, valid: DataFrame, features: list
                               label: str = "target"):
     """Boost until ``patience`` rounds pass without a better validation ROC area.
 
-    Spark's booster cannot resume a fit, so the ensemble is fitted with a
-    round budget that doubles until the stopping round is inside it (its
-    trees do not depend on the budget, the fit being deterministic without
-    subsampling, and with a fixed seed otherwise). Returns the per-round table
+    Spark's booster cannot resume a fit, so a first fit of ``first_chunk``
+    rounds is tried and, when the stopping round is not inside it, the fit
+    is redone with the whole budget (the per-round table is always taken
+    from the final fit, so it is consistent with the returned model). Returns the per-round table
     (round, val_auc, kept) up to the stopping round, and the model cut at the
     best round.
     """
@@ -244,7 +244,7 @@ def boost_with_early_stopping(train: DataFrame, valid: DataFrame, features: list
         best, stop = stop_round(aucs, patience)
         if stop is not None or budget >= max_rounds:
             break
-        budget = min(max_rounds, max(2 * budget, best + patience + 1))
+        budget = max_rounds
     last = stop if stop is not None else budget
     rows = [(r, auc, r == best) for r, auc in aucs if r <= last]
     session = train.sparkSession
