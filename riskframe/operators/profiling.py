@@ -230,7 +230,9 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return mirrored.select(
         F.element_at(names, F.col("a") + 1).alias("column_a"),
         F.element_at(names, F.col("b") + 1).alias("column_b"),
-        F.least(F.greatest(F.col("corr"), F.lit(-1.0)), F.lit(1.0)).alias("corr"),
+        # Clamp rounding just outside [-1, 1]; when() keeps NULL (least/greatest would skip it).
+        F.when(F.col("corr") > 1.0, F.lit(1.0)).when(F.col("corr") < -1.0, F.lit(-1.0))
+        .otherwise(F.col("corr")).alias("corr"),
     )
 
 
@@ -239,7 +241,8 @@ def target_correlations(df: DataFrame, cols: list[str], label: str = LABEL) -> D
     y = F.col(label).cast("double")
     row = df.agg(*[_pearson(F.col(c).cast("double"), y).alias(f"corr_{i}") for i, c in enumerate(cols)])
     long = _stack(row, cols, ["corr"]).withColumn(
-        "corr", F.least(F.greatest(F.col("corr"), F.lit(-1.0)), F.lit(1.0))
+        "corr",
+        F.when(F.col("corr") > 1.0, F.lit(1.0)).when(F.col("corr") < -1.0, F.lit(-1.0)).otherwise(F.col("corr")),
     )
     w = Window.orderBy(F.desc_nulls_last("corr"), "column_name")
     return long.select(F.row_number().over(w).alias("rank"), "column_name", "corr")

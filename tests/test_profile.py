@@ -27,3 +27,17 @@ def test_histogram_counts_add_up(spark, sf01):
     described = {r["column_name"]: r["count"] for r in jobs.describe_numeric(spark, sf01).collect()}
     for r in hist:
         assert r[1] == described[r["column_name"]]
+
+
+def test_constant_and_sparse_columns_give_null_correlations(spark):
+    from riskframe.operators.profiling import correlation_matrix, target_correlations
+
+    df = spark.createDataFrame(
+        [(1, 0, 1.0, 5.0, None), (2, 1, 2.0, 5.0, 3.0), (3, 0, 4.0, 5.0, None)],
+        "sk_id_curr long, target long, a double, c double, s double",
+    )
+    corr = {(r["column_a"], r["column_b"]): r["corr"] for r in correlation_matrix(df, ["a", "c", "s"]).collect()}
+    assert corr[("a", "a")] == pytest.approx(1.0)
+    assert corr[("a", "c")] is None and corr[("c", "c")] is None and corr[("a", "s")] is None
+    tc = {r["column_name"]: r["corr"] for r in target_correlations(df, ["target", "a", "c"]).collect()}
+    assert tc["c"] is None and tc["target"] == pytest.approx(1.0)
