@@ -26,8 +26,9 @@ from riskframe.operators.cleaning import (
     encode_values,
 )
 from riskframe.operators.rollups import KEY, LABEL, TEXT_COLUMNS, WIDE_COLUMNS
-from riskframe.plans.data import raw, wide_table
-from riskframe.session import shared_dir
+from riskframe.plans.data import raw, store_for, wide_table
+from riskframe.session import shared_dir, source_key, work_dir
+from riskframe.sources.tables import write_csv
 
 WIDE_NUMERIC = [c for c in WIDE_COLUMNS if c not in (KEY, LABEL, *TEXT_COLUMNS)]
 # Filled and clipped tables list key and label, then the numeric columns, then the texts.
@@ -178,10 +179,31 @@ def split_features(wide: DataFrame, seed: int = 42, fraction: float = 0.2, relat
 
 
 def prepare_model_features(spark: SparkSession, root: str) -> DataFrame:
-    """Model feature rows with split and label (train and validation featured apart)."""
+    """Model feature rows with split and label (train and validation featured apart).
+
+    The training and validation features and their label sets are also
+    stored as tables and exported as headed CSV folders, keyed by sk_id_curr.
+    """
     features, _ = split_features(stored_wide(spark, root))
+    features = checkpointed(features)
+    write_model_splits(spark, root, features)
     return features
 
 
+def write_model_splits(spark: SparkSession, root: str, features: DataFrame) -> dict[str, DataFrame]:
+    """Stores ``{train,validation}_{features,labels}`` and exports each as CSV; returns the stored tables."""
+    store = store_for(spark, root)
+    feats = feature_columns(features)
+    stored = {}
+    for part in ("train", "validation"):
+        rows = features.where(F.col("split") == part)
+        for kind, cols in (("features", [KEY, *feats]), ("labels", [KEY, LABEL])):
+            name = f"{part}_{kind}"
+            stored[name] = store.write(name, rows.select(*cols))
+            folder = work_dir(spark, "exports", source_key(root), f"{name}-{store.current_version(name)}")
+            write_csv(stored[name], folder)
+    return stored
+
+
 def feature_columns(features: DataFrame) -> list[str]:
     return [c for c in features.columns if c not in (KEY, LABEL, "split")]
