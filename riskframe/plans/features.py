@@ -1,13 +1,16 @@
 """Jobs that clean, engineer, split and sample the applicant features.
 
 Jobs that fit statistics and then apply them read the wide table more than
-once, so they checkpoint it first (into the session's shared checkpoint
-folder): every pass then starts from the stored rows instead of repeating the
-history rollups and joins.
+once, so they write it once below the session's shared folder first: every
+pass then starts from the stored rows instead of repeating the history
+rollups and joins.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from riskframe.operators.cleaning import (
 )
 from riskframe.operators.rollups import KEY, LABEL, TEXT_COLUMNS, WIDE_COLUMNS
 from riskframe.plans.data import raw, store_for, wide_table
-from riskframe.session import shared_dir, source_key, work_dir
+from riskframe.session import source_key, work_dir
 from riskframe.sources.tables import write_csv
 
 WIDE_NUMERIC = [c for c in WIDE_COLUMNS if c not in (KEY, LABEL, *TEXT_COLUMNS)]
@@ -36,9 +39,16 @@ FILLED_ORDER = [KEY, LABEL, *WIDE_NUMERIC, *TEXT_COLUMNS]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back, lineage cut."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once, written as Parquet below the shared folder and read back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but computes the plan
+    only once (an eager checkpoint of an uncached frame runs it twice), and
+    later passes read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "checkpoints", f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stored_wide(spark: SparkSession, root: str) -> DataFrame:
