@@ -156,7 +156,7 @@ SCAN_RAW_TABLE_SQL = "SELECT sk_id_bureau, months_balance, status FROM bureau_ba
 SOURCE_FALLBACK_SQL = "SELECT * FROM application_train"
 
 
-def _checks_for(table: str, ids: list[str], key: str | None, columns: list[str]) -> str:
+def _rule_counts_sql(table: str, ids: list[str], key: str | None, columns: list[str]) -> str:
     null_key = " OR ".join(f"{c} IS NULL" for c in ids)
     parts = [
         f"SELECT '{table}' AS table_name, 'rows' AS rule, COUNT(*) AS violations FROM {table}",
@@ -200,14 +200,14 @@ CHECK_RAW_TABLES_SQL = (
     "SELECT table_name, rule, CAST(violations AS BIGINT) AS violations FROM (\n"
     + "\nUNION ALL\n".join(
         [
-            _checks_for("application_train", ["sk_id_curr"], "sk_id_curr", []),
-            _checks_for("application_test", ["sk_id_curr"], "sk_id_curr", []),
-            _checks_for("bureau", ["sk_id_curr", "sk_id_bureau"], "sk_id_bureau", []),
-            _checks_for("bureau_balance", ["sk_id_bureau"], None, []),
-            _checks_for("previous_application", ["sk_id_prev", "sk_id_curr"], "sk_id_prev", []),
-            _checks_for("pos_cash_balance", ["sk_id_prev", "sk_id_curr"], None, []),
-            _checks_for("installments_payments", ["sk_id_prev", "sk_id_curr"], None, []),
-            _checks_for("credit_card_balance", ["sk_id_prev", "sk_id_curr"], None, []),
+            _rule_counts_sql("application_train", ["sk_id_curr"], "sk_id_curr", []),
+            _rule_counts_sql("application_test", ["sk_id_curr"], "sk_id_curr", []),
+            _rule_counts_sql("bureau", ["sk_id_curr", "sk_id_bureau"], "sk_id_bureau", []),
+            _rule_counts_sql("bureau_balance", ["sk_id_bureau"], None, []),
+            _rule_counts_sql("previous_application", ["sk_id_prev", "sk_id_curr"], "sk_id_prev", []),
+            _rule_counts_sql("pos_cash_balance", ["sk_id_prev", "sk_id_curr"], None, []),
+            _rule_counts_sql("installments_payments", ["sk_id_prev", "sk_id_curr"], None, []),
+            _rule_counts_sql("credit_card_balance", ["sk_id_prev", "sk_id_curr"], None, []),
             _ORPHANS,
         ]
     )
