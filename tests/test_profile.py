@@ -41,3 +41,27 @@ def test_constant_and_sparse_columns_give_null_correlations(spark):
     assert corr[("a", "c")] is None and corr[("c", "c")] is None and corr[("a", "s")] is None
     tc = {r["column_name"]: r["corr"] for r in target_correlations(df, ["target", "a", "c"]).collect()}
     assert tc["c"] is None and tc["target"] == pytest.approx(1.0)
+
+
+def test_approximate_quartiles_are_within_rank_tolerance(spark, sf01):
+    import numpy as np
+
+    approx = {r["column_name"]: r for r in jobs.describe_numeric_approx(spark, sf01).collect()}
+    raw = jobs.raw(spark, sf01, "installments_payments").toPandas()
+    for col, row in approx.items():
+        values = np.sort(raw[col].dropna().to_numpy(dtype=float))
+        n = len(values)
+        assert row["count"] == n
+        for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            lo = np.searchsorted(values, row[name], "left")
+            hi = np.searchsorted(values, row[name], "right")
+            # Some rank the value holds lies within 0.001 * n of the exact rank p * n.
+            assert lo <= p * n + 0.001 * n + 1 and hi >= p * n - 0.001 * n - 1, (col, name)
+
+
+def test_approximate_clipping_keeps_rows_and_nulls(spark, sf01):
+    out = jobs.winsorize_iqr_approx(spark, sf01)
+    raw = jobs.raw(spark, sf01, "installments_payments")
+    assert out.count() == raw.count()
+    for c in jobs.INSTALLMENT_AMOUNTS:
+        assert out.where(f"{c} IS NULL").count() == raw.where(f"{c} IS NULL").count()
