@@ -61,3 +61,21 @@ def test_table_store_replaces_whole_and_ignores_uncommitted(spark):
     assert store.read("t").count() == 5 and store.current_version("t") > first
     spark.range(7).write.parquet(f"{store.root}/t/v99999999999999999999-partial")
     assert store.read("t").count() == 5
+
+
+def test_ingest_skips_stored_tables_on_rerun(spark, odd):
+    from riskframe.sources.ingest import ingest_raw_tables
+    from riskframe.sources.raw import default_locations
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="riskframe-ingest-test-"))
+    first = {r["table_name"]: (r["row_count"], r["loaded"]) for r in
+             ingest_raw_tables(spark, default_locations(odd), store).collect()}
+    assert len(first) == 8 and all(loaded for _, loaded in first.values())
+    versions = {name: store.current_version(name) for name in first}
+    second = {r["table_name"]: (r["row_count"], r["loaded"]) for r in
+              ingest_raw_tables(spark, default_locations(odd), store).collect()}
+    assert {k: v[0] for k, v in second.items()} == {k: v[0] for k, v in first.items()}
+    assert not any(loaded for _, loaded in second.values())
+    assert {name: store.current_version(name) for name in first} == versions
+    raw_bureau = read_source(spark, "bureau", default_locations(odd))
+    assert first["bureau"][0] == raw_bureau.count()
