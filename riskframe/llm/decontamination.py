@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import map_arrow, slices, source
+from riskframe.llm.tables import folded, map_arrow, slices, source
 from riskframe.llm.words import column_words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -55,7 +55,7 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY) -> None:
         self.similarity = similarity
-        rows = pa.array([(text or "").encode() for _, text in items], pa.binary())
+        rows = pa.array([text.encode() for _, text in items], pa.binary())
         words = [w for w, _, _ in column_words(rows)]
         grams = [shingles(w, SHINGLE_WORDS) if len(w) >= SHINGLE_WORDS else w[:0] for w in words]
         self.known, counts = np.unique(np.concatenate([np.unique(g) for g in grams]) if grams else np.zeros(0, np.uint64), return_counts=True)
@@ -132,7 +132,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, start_byte long, end_byte long, similarity double"
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).where("text IS NOT NULL")
+    slim = docs.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text")).where("text IS NOT NULL")
 
     def search(items: list[tuple[int, str]]) -> DataFrame:
         sent = spark.sparkContext.broadcast(Benchmark(items, similarity))  # at most ITEMS_AT_ONCE items
@@ -149,7 +149,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
         return map_arrow(slim, run, schema)
 
     found, block = spark.createDataFrame([], schema), []
-    for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL").distinct().toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("long"), folded(F.col("text")).cast("string").alias("text")).where("text IS NOT NULL").distinct().toLocalIterator():
         block.append((row.item_id, row.text))
         if len(block) == ITEMS_AT_ONCE:
             found, block = found.unionAll(search(block)), []

@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.session import work_dir
 
@@ -28,6 +29,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def folded(text: Column) -> Column:
+    """Lower-case UTF-8 bytes of a text in which every byte stays in its place.
+
+    The few texts with a letter whose lower case has another length are left as they are.
+    """
+    text = text.cast("string")
+    return F.when(F.octet_length(F.lower(text)) == F.octet_length(text), F.lower(text)).otherwise(text).cast("binary")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
