@@ -18,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
-from riskframe.llm.tables import map_arrow, slices, source, stored
+from riskframe.llm.tables import Members, map_arrow, slices, source, stored
 from riskframe.llm.words import column_words, mix, shingles
 
 FRAGMENTS = 8
@@ -30,7 +30,6 @@ CELLS = 1 << 20  # of the table of common n-grams
 COMMON_CELLS = 1 << 16
 BINS = 16
 CONSENSUS_MEMBERS = 15
-WANTED_BITS = 1 << 24
 
 
 def _sets(part: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -81,21 +80,6 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return map_arrow(docs, sketch, "doc_id long, node binary, n int, bands array<long>, cell int, documents long")
 
 
-def _place() -> Column:
-    """The document's bit in the bitmap, from 1."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_BITS)) + 1
-
-
-def _wanted(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which the bit of every wanted doc_id is set; others may be too."""
-    found = ids.select(_place().alias("x")).groupBy(F.bitmap_bucket_number("x").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("x")).alias("bits"))
-    bits = np.zeros(WANTED_BITS + (1 << 16), np.uint8)
-    for row in found.toLocalIterator():  # 512 rows of 4 KB
-        own = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-        bits[(row.bucket - 1) * len(own) + 1 : row.bucket * len(own) + 1] = own
-    return np.packbits(bits)
-
-
 class _Search:
     """The documents of one join, with what its steps share."""
 
@@ -120,18 +104,17 @@ class _Search:
 
     def grams(self, nodes: DataFrame) -> DataFrame:
         """node and its n-grams (binary, sorted by hash) for wanted ``nodes`` (node, doc_id)."""
-        bits, size = _wanted(nodes), self.size
+        wanted, size = Members(nodes.select("doc_id")), self.size
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                place = batch.column("place").to_numpy()
-                part = batch.filter(pa.array((bits[place >> 3] >> (7 - (place & 7))) & 1 == 1))
+                part = batch.filter(pa.array(wanted.has(batch.column("hash").to_numpy())))
                 for few in slices([part], "text"):
                     sets = list(_sets(few, size))
                     yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "grams"])
 
-        placed = self.docs.where("text IS NOT NULL").withColumn("place", _place())
-        found = map_arrow(placed, read, "node binary, grams binary")
+        hashed = self.docs.where("text IS NOT NULL").withColumn("hash", F.xxhash64("doc_id"))
+        found = map_arrow(hashed, read, "node binary, grams binary")
         return found.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
     def deviations(self, clusters: DataFrame) -> DataFrame:
@@ -252,7 +235,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     NULL, has none and is linked with nothing. Rows with one doc_id and different texts are told apart; repeated rows
     each give a row. No pair is lost: the result is what comparing all pairs would give.
 
-    Columns: doc_id, n_shingles, component_id (smallest doc_id reachable by links), copies (rows with the same set).
+    Columns: doc_id, n_shingles, component_id (smallest doc_id reachable by links).
     """
     search = _Search(docs, size, percent)
     clusters = search.clusters()
@@ -266,6 +249,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of every group of similar ones, that with the smallest doc_id.
+
+    Repeated rows of it become one. A row without doc_id stays.
+    """
+    groups = stored(similar_groups(docs, size, percent), "similar-groups").where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.bool_or(F.col("component_id") == F.col("doc_id")).alias("first"))
+    kept = docs.join(groups.where("NOT first"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("first AND rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionAll(again.select(*docs.columns))
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return similar_groups(source(spark, root, "documents"), size=3, percent=90)
