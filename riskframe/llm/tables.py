@@ -68,18 +68,20 @@ class Members:
     """A bitmap of fixed size that knows every value of a one-column table, and takes a few others for one.
 
     It thins out rows before a shuffle; a join after it must settle which of them belong. Whatever the table's size, the
-    driver and the tasks hold ``2 ** power`` bits; a table too large for that only thins out less.
+    driver and the tasks hold ``2 ** power`` bits; a table too large for that only thins out less. Values are looked up
+    by their xxhash64, or with ``hashed`` as they are.
     """
 
-    def __init__(self, values: DataFrame, power: int = 24) -> None:
+    def __init__(self, values: DataFrame, power: int = 24, hashed: bool = False) -> None:
         self.mask = (1 << power) - 1
-        place = (F.xxhash64(values.columns[0]).bitwiseAND(F.lit(self.mask)) + 1).alias("place")
+        value = values[values.columns[0]]
+        place = ((value if hashed else F.xxhash64(value)).bitwiseAND(F.lit(self.mask)) + 1).alias("place")
         found = values.select(place).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
         self.bits = np.zeros(self.mask // 8 + 1, np.uint8)
         for row in found.toLocalIterator():  # buckets of 32,768 bits
             self.bits[(row.bucket - 1) * 4096 : row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        """For xxhash64 values of the column: whether the value may be in the table."""
+        """Whether the value of each hash may be in the table."""
         place = hashes & self.mask
         return (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
