@@ -93,16 +93,19 @@ class NonFiniteScrubber(Transformer, _Stage):
 
 
 class MedianImputer(Estimator, _Stage):
-    """Fills NULLs of numeric columns with each column's median; columns become double."""
+    """Fills NULLs of numeric columns with each column's median; columns become double.
 
-    def __init__(self, cols: list[str] | None = None, relative_error: float | None = None):
+    A column without any value has no median and is filled with ``otherwise``.
+    """
+
+    def __init__(self, cols: list[str] | None = None, relative_error: float | None = None, otherwise: float | None = None):
         super().__init__()
-        self._init_stage({"cols": cols or [], "relative_error": relative_error})
+        self._init_stage({"cols": cols or [], "relative_error": relative_error, "otherwise": otherwise})
 
     def _fit(self, df: DataFrame) -> "MedianImputerModel":
         cfg = self.cfg
         q = quantiles(df, cfg["cols"], [0.5], cfg["relative_error"])
-        return self._model(MedianImputerModel, {"medians": {c: (v[0] if v else None) for c, v in q.items()}})
+        return self._model(MedianImputerModel, {"medians": {c: (v[0] if v and v[0] is not None else cfg.get("otherwise")) for c, v in q.items()}})
 
 
 class MedianImputerModel(Model, _Stage):
@@ -189,20 +192,17 @@ class LevelIndicators(Estimator, _Stage):
         prefix: str | None = None,
         fill: str = "Unknown",
         levels: list[str] | None = None,
-        max_levels: int = 1000,
     ):
         super().__init__()
-        self._init_stage({"col": col, "prefix": prefix or col, "fill": fill, "levels": levels, "max_levels": max_levels})
+        self._init_stage({"col": col, "prefix": prefix or col, "fill": fill, "levels": levels})
 
     def _fit(self, df: DataFrame) -> "LevelIndicatorsModel":
         cfg = self.cfg
         levels = cfg["levels"]
         if levels is None:
+            # Every level becomes a column, so the driver, which holds the schema, needs them all.
             texts = df.select(F.coalesce(F.col(cfg["col"]), F.lit(cfg["fill"])).alias("level")).distinct()
-            found = [r["level"] for r in texts.limit(cfg["max_levels"] + 1).collect()]
-            if len(found) > cfg["max_levels"]:
-                raise ValueError(f"column '{cfg['col']}' has more than {cfg['max_levels']} distinct levels")
-            levels = sorted(found, key=lambda s: [ord(ch) for ch in s])
+            levels = sorted((r["level"] for r in texts.collect()), key=lambda s: [ord(ch) for ch in s])
         kept = levels[1:]
         width = max(2, len(str(len(kept))))
         columns = [(f"{cfg['prefix']}_{i + 1:0{width}d}", level) for i, level in enumerate(kept)]

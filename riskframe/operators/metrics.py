@@ -128,9 +128,9 @@ def roc_curve(table: DataFrame) -> DataFrame:
 
 def roc_auc(table: DataFrame) -> DataFrame:
     """Share of (positive, negative) pairs ranked right, ties counting half."""
-    pairs = F.sum(F.col("n_neg") * (F.col("tp") - F.col("n_pos") / 2.0))
+    pairs = F.sum(F.col("n_neg").cast("double") * (F.col("tp") - F.col("n_pos") / 2.0))
     return table.groupBy("model").agg(
-        F.when((F.first("P") > 0) & (F.first("N") > 0), F.try_divide(pairs, F.first("P") * F.first("N"))).alias("auc_roc")
+        F.when((F.first("P") > 0) & (F.first("N") > 0), F.try_divide(pairs, F.first("P").cast("double") * F.first("N"))).alias("auc_roc")
     )
 
 
@@ -177,7 +177,7 @@ def ranking_metrics(table: DataFrame) -> DataFrame:
     prec_a = F.when(tp_a + fp_a == 0, F.lit(1.0)).otherwise(tp_a / (tp_a + fp_a))
     prec_b = F.col("tp") / (F.col("tp") + F.col("fp"))
     both = (F.first("P") > 0) & (F.first("N") > 0)
-    auc = F.try_divide(F.sum(F.col("n_neg") * (F.col("tp") - F.col("n_pos") / 2.0)), F.first("P") * F.first("N"))
+    auc = F.try_divide(F.sum(F.col("n_neg").cast("double") * (F.col("tp") - F.col("n_pos") / 2.0)), F.first("P").cast("double") * F.first("N"))
     return table.groupBy("model").agg(
         F.when(both, auc).alias("auc_roc"),
         F.when(both, F.sum(F.try_divide(F.col("n_pos"), F.col("P")) * (prec_a + prec_b) / 2.0)).alias("auc_pr"),

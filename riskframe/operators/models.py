@@ -82,7 +82,7 @@ def boosted_pipeline(features: list[str], label: str = "target", **params) -> Pi
     gbt = GBTClassifier(featuresCol="features", labelCol=label, lossType="logistic", **params)
     return Pipeline(
         stages=[
-            MedianImputer(features),
+            MedianImputer(features, otherwise=0.0),
             VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error"),
             gbt,
         ]
@@ -138,8 +138,9 @@ class ModelStore:
             raise FileNotFoundError(f"no saved model '{name}' below {self.root}")
         path = f"{self.root}/{name}/{versions[-1]}"
         meta = json.loads(session.read.text(f"{path}/meta").first()[0])
-        pipe = PipelineModel.load(f"{path}/feature_pipeline") if meta.get("has_feature_pipeline") else None
-        return PipelineModel.load(f"{path}/classifier"), meta["features"], pipe, meta
+        read = lambda part: PipelineModel.read().session(session).load(f"{path}/{part}")
+        pipe = read("feature_pipeline") if meta.get("has_feature_pipeline") else None
+        return read("classifier"), meta["features"], pipe, meta
 
 
 # -- fitted boosted trees -------------------------------------------------------------
@@ -230,7 +231,7 @@ def boost_with_early_stopping(train: DataFrame, valid: DataFrame, features: list
 
     Spark's booster cannot resume a fit, so a first fit of ``first_chunk``
     rounds is tried and, when the stopping round is not inside it, the fit
-    is redone with the whole budget (the per-round table is always taken
+    is redone with twice the rounds, up to the whole budget (the per-round table is always taken
     from the final fit, so it is consistent with the returned model). Returns the per-round table
     (round, val_auc, kept) up to the stopping round, and the model cut at the
     best round.
@@ -244,7 +245,7 @@ def boost_with_early_stopping(train: DataFrame, valid: DataFrame, features: list
         best, stop = stop_round(aucs, patience)
         if stop is not None or budget >= max_rounds:
             break
-        budget = max_rounds
+        budget = min(2 * budget, max_rounds)
     last = stop if stop is not None else budget
     rows = [(r, auc, r == best) for r, auc in aucs if r <= last]
     session = train.sparkSession

@@ -21,21 +21,18 @@ from pyspark.sql import functions as F
 from riskframe.functions.expressions import seeded_hash
 
 
-def class_quotas(counts: dict, fraction: float) -> dict:
+def class_quotas(df: DataFrame, label: str, fraction: float) -> DataFrame:
     """Validation rows per class: floor shares, the remainder by largest fractional part.
 
-    The total is ceil(fraction * n); equal fractional parts favour the
-    smaller label.
+    The total is ceil(fraction * n); equal fractional parts favour the smaller
+    label. One row per class, whatever their number.
     """
-    n = sum(counts.values())
-    total = math.ceil(round(fraction * n, 9))
-    exact = {c: fraction * k for c, k in counts.items()}
-    quotas = {c: math.floor(round(v, 9)) for c, v in exact.items()}
-    missing = total - sum(quotas.values())
-    order = sorted(counts, key=lambda c: (-(round(exact[c] - quotas[c], 9)), c))
-    for c in order[: max(0, missing)]:
-        quotas[c] += 1
-    return quotas
+    exact = F.round(F.lit(fraction) * F.col("_rows"), 9)
+    shares = df.groupBy(label).agg(F.count(F.lit(1)).alias("_rows")).withColumn("quota", F.floor(exact).cast("long"))
+    sums = shares.agg(F.sum("_rows").alias("n"), F.sum("quota").alias("given")).first()
+    missing = math.ceil(round(fraction * (sums.n or 0), 9)) - (sums.given or 0)
+    order = F.row_number().over(Window.orderBy(F.desc(F.round(exact - F.col("quota"), 9)), label))
+    return shares.select(label, (F.col("quota") + (order <= missing).cast("long")).alias("quota"))
 
 
 def stratified_split(
@@ -45,18 +42,9 @@ def stratified_split(
     fraction: float = 0.2,
     seed: int = 42,
     prefix_len: int = 4,
-    max_classes: int = 1000,
 ) -> DataFrame:
     """Adds ``split`` = 'validation' for each class's quota of smallest hashes, else 'train'."""
-    counts_rows = df.groupBy(label).count().limit(max_classes + 1).collect()
-    if len(counts_rows) > max_classes:
-        raise ValueError(f"more than {max_classes} classes in '{label}'")
-    counts = {r[label]: r["count"] for r in counts_rows}
-    quotas = class_quotas(counts, fraction)
-    spark = df.sparkSession
-    quota_df = spark.createDataFrame(
-        [(c, q) for c, q in quotas.items()], f"{label} {df.schema[label].dataType.simpleString()}, quota long"
-    )
+    quotas = class_quotas(df, label, fraction)
 
     h = seeded_hash(key, seed)
     hashed = df.withColumn("_h", h).withColumn("_bucket", F.substring("_h", 1, prefix_len))
@@ -72,7 +60,7 @@ def stratified_split(
                 F.lit(0),
             ),
         )
-        .join(F.broadcast(quota_df), label)
+        .join(quotas, label)
         .withColumn(
             "_state",
             F.when(F.col("_before") + F.col("_n") <= F.col("quota"), F.lit("validation"))
@@ -81,8 +69,7 @@ def stratified_split(
         )
         .select(label, "_bucket", "_before", "quota", "_state")
     )
-    # The bucket table has at most classes x 16**prefix_len rows, so it is broadcast.
-    tagged = hashed.join(F.broadcast(buckets), [label, "_bucket"])
+    tagged = hashed.join(buckets, [label, "_bucket"])
     settled = tagged.where(F.col("_state") != "boundary").withColumn("split", F.col("_state"))
     boundary = (
         tagged.where(F.col("_state") == "boundary")

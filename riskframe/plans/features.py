@@ -80,14 +80,15 @@ def encode_gender(spark: SparkSession, root: str) -> DataFrame:
 
 def one_hot_occupation(spark: SparkSession, root: str) -> DataFrame:
     a = raw(spark, root, "application_train").select(KEY, "occupation_type")
-    return LevelIndicators("occupation_type", "occupation").fit(a).transform(a)
+    model = LevelIndicators("occupation_type", "occupation").fit(a)
+    levels = spark.createDataFrame(model.indicator_columns, "column_name string, level string")
+    store_for(spark, root).write("occupation_levels", levels)
+    return model.transform(a)
 
 
 def occupation_levels(spark: SparkSession, root: str) -> DataFrame:
-    """Which occupation text each indicator column of the one-hot encoding stands for."""
-    a = raw(spark, root, "application_train").select(KEY, "occupation_type")
-    model = LevelIndicators("occupation_type", "occupation").fit(a)
-    return spark.createDataFrame(model.indicator_columns, "column_name string, level string")
+    """Which occupation text each indicator column of the last one-hot encoding stands for."""
+    return store_for(spark, root).read("occupation_levels")
 
 
 def clean_applicants(spark: SparkSession, root: str) -> DataFrame:

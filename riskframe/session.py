@@ -43,7 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     The configured value is used as it is, so a rerun of a job finds what an
     earlier run stored. A folder set with ``SparkContext.setCheckpointDir``
     counts too (Spark adds a per-application subfolder; its parent is used).
-    When neither exists, a new local folder is made once per application.
+    When neither exists, a new local folder is made once per application, but
+    only if driver and executors are one process.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -52,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     app = sc.applicationId
     if app not in _LOCAL_DIRS:
         local = tempfile.mkdtemp(prefix="riskframe-")
@@ -67,4 +70,5 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 def source_key(root: str) -> str:
     """Short stable name for a source folder, so stored tables of two inputs never mix."""
-    return hashlib.md5(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    full = root.rstrip("/") if ":/" in root else os.path.abspath(root)
+    return hashlib.md5(full.encode("utf-8")).hexdigest()[:12]

@@ -91,10 +91,11 @@ class BatchParts:
         # A part left by a failed attempt has no marker; write a fresh attempt folder beside it.
         attempt = f"{part}/attempt={len(list_names(self.spark, f'{self.root}/{part}')):04d}"
         batch.write.mode("errorifexists").parquet(f"{self.root}/{attempt}")
-        fs, marker = _fs(self.spark, f"{self.root}/_committed/{part}")
-        fs.create(marker, False).close()
+        # The marker comes last: once a part counts as committed, its attempt is known.
         fs, pointer = _fs(self.spark, f"{self.root}/_attempts/{part}/{attempt.split('/')[-1]}")
         fs.create(pointer, False).close()
+        fs, marker = _fs(self.spark, f"{self.root}/_committed/{part}")
+        fs.create(marker, False).close()
 
     def read(self, schema: str) -> DataFrame:
         paths = []

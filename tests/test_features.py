@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, duck
+from frames import assert_same, duck
 
 from riskframe.plans import data as data_jobs
 from riskframe.plans import data_sql

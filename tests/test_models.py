@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of
+from frames import rows_of
 
 from riskframe.plans import data, models, streams
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from conftest import rows_of
+from frames import rows_of
 
 from riskframe.sources.raw import SourceNotFoundError, read_raw_table, read_source
 from riskframe.sources.tables import TableStore, read_csv, write_csv

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import rows_of
+from frames import rows_of
 from pyspark.sql import functions as F
 
 from riskframe.operators import rollups as R
