@@ -28,8 +28,9 @@ from riskframe.llm.words import column_words, mix, shingles
 FRAGMENTS = 8
 CELLS = 1 << 20  # of the table of common n-grams
 COMMON_CELLS = 1 << 16
-BINS = 16
+BINS, BAND = 32, 4  # minimum hashes of a set, and how many of them make a band
 CONSENSUS_MEMBERS = 15
+SHARED = 8  # of the rarest n-grams, which a pair must have in common to be a candidate
 
 
 def _sets(part: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -54,7 +55,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int64)
-        edges = np.arange(BINS, dtype=np.uint64) << np.uint64(60)
+        edges = np.arange(BINS, dtype=np.uint64) << np.uint64(59)
         names = ["doc_id", "node", "n", "bands", "cell", "documents"]
         kinds = [pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.int32(), pa.int64()]
         row = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
@@ -66,7 +67,10 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 cells.append(grams >> np.uint64(44))
                 if len(grams):
                     least = grams[np.searchsorted(grams, edges) % len(grams)]  # the smallest of each bin, or of a later one
-                    bands.append(mix(mix(least[0::2], 3) + least[1::2] + np.arange(BINS // 2, dtype=np.uint64)).view(np.int64).tolist())
+                    band = np.arange(BINS // BAND, dtype=np.uint64)
+                    for k in range(BAND):
+                        band = mix(band + least[k::BAND])
+                    bands.append(band.view(np.int64).tolist())
                 else:
                     bands.append([])
             counts += np.bincount(np.concatenate(cells).astype(np.int64), minlength=CELLS)
@@ -177,29 +181,38 @@ class _Search:
                 for grams in _sets(part, size):
                     nodes.append(_node(grams))
                     sizes.append(len(grams))
-                    lists.append(_ordered(grams, common)[: len(grams) - -(-percent * len(grams) // 100) + 1].tobytes())
+                    lists.append(_ordered(grams, common)[: len(grams) - -(-percent * len(grams) // 100) + SHARED].tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.array(sizes, pa.int32()), pa.array(lists, pa.binary())], names=["node", "n", "first"])
 
-        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, "first", 1 << 20):
-                grams = [np.frombuffer(x.as_py(), np.int64) for x in part.column("first")]
-                rows = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-                places = np.concatenate([np.arange(len(g)) for g in grams]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams)), pa.array(places), *(part.column(c).take(pa.array(rows)) for c in ("node", "n", "cluster"))], names=["gram", "at", "node", "n", "cluster"])
+        def spread(table: DataFrame, kept: Members | None = None) -> DataFrame:
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for part in slices(batches, "first", 1 << 20):
+                    lists = [np.frombuffer(x.as_py(), np.int64) for x in part.column("first")]
+                    grams, rows = np.concatenate(lists), np.repeat(np.arange(len(lists)), [len(g) for g in lists])
+                    places = np.concatenate([np.arange(len(g)) for g in lists]).astype(np.int32)
+                    chosen = np.flatnonzero(kept.has(grams)) if kept else np.arange(len(grams))
+                    columns = [pa.array(grams[chosen]), pa.array(places[chosen]), *(part.column(c).take(pa.array(rows[chosen])) for c in names)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["gram", "at", *names])
+
+            names = [c for c in table.columns if c != "first"]
+            return map_arrow(table, run, ", ".join(["gram long", "at int", *(f"{c} {kind}" for c, kind in table.dtypes if c != "first")]))
 
         first = map_arrow(self.docs.where("text IS NOT NULL"), rarest, "node binary, n int, first binary").where("n > 0").dropDuplicates(["node"])
-        named = first.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
-        rows = map_arrow(named.select("first", "node", "n", "cluster"), spread, "gram long, at int, node binary, n int, cluster binary")
-        rows = stored(rows, "ngram-rarest")
+        first = stored(first.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")), "ngram-rarest")
         # Only n-grams that more than one cluster has can join nodes of two.
-        met = rows.groupBy("gram").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low <> high").select("gram")
-        rows = stored(rows.join(met, "gram", "left_semi"), "ngram-shared")
+        met = spread(first.select("first", F.xxhash64("cluster").alias("c"))).groupBy("gram").agg(F.min("c").alias("low"), F.max("c").alias("high"))
+        met = stored(met.where("low <> high").select("gram"), "ngram-shared")
+        rows = spread(first, Members(met, 26, hashed=True)).join(met, "gram", "left_semi")
+        rows = stored(rows, "ngram-meetings")
         a, b = rows.alias("a"), rows.alias("b")
-        total = F.col("a.n") + F.col("b.n")
+        total, whole = F.col("a.n") + F.col("b.n"), 100 + percent
         pairs = a.join(b, [F.col("a.gram") == F.col("b.gram"), F.col("a.node") < F.col("b.node"), F.col("a.cluster") != F.col("b.cluster"),
                            F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent,
-                           F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) * (100 + percent) >= total * percent])
-        return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+                           (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + SHARED - 1) * whole >= total * percent])
+        # Similar sets share ceil(total * percent / whole) n-grams, and the first SHARED of them are among these.
+        needed = F.least(F.lit(SHARED), F.ceil(total * percent / whole))
+        counted = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(F.count("*").alias("met"), F.first(needed).alias("needed"))
+        return counted.where("met >= needed").select("a", "b")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are similar: overlaps are counted per fragment of the global order and summed."""
