@@ -22,6 +22,7 @@ from riskframe.llm.tables import map_arrow, slices, source
 from riskframe.llm.words import text_words
 
 PASSAGE_WORDS = 64
+SLICE_BYTES = 1 << 18  # of text encoded at once; more no longer fits a core's cache
 MOST_TRAINING_DOCUMENTS = 6000
 # Passages of the training sample that the driver holds at most (about 200 bytes each), in whole documents.
 MOST_TRAINING_PASSAGES = 400_000
@@ -72,12 +73,20 @@ def encode_passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _sums(x: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Column sums of the row ranges that begin at ``starts``."""
+    return np.stack([np.add.reduceat(column, starts) for column in np.ascontiguousarray(x.T)], 1)
 
 
 @dataclass
 class AttentionModel:
-    """Encoder e, attention v and gate u with their weights w, and scorer s; ``mean`` and ``scale`` of the features."""
+    """Encoder e, attention v and gate u with their weights w, and scorer s; ``mean`` and ``scale`` of the features.
+
+    All are single precision, as the features are.
+    """
 
     mean: np.ndarray
     scale: np.ndarray
@@ -90,7 +99,7 @@ class AttentionModel:
         logits = (t * g) @ p["w"]
         weights = np.exp(logits - np.maximum.reduceat(logits, starts)[rows])
         weights /= np.add.reduceat(weights, starts)[rows]
-        z = np.add.reduceat(weights[:, None] * h, starts)
+        z = _sums(weights[:, None] * h, starts)
         return h, t, g, weights, z, _sigmoid(z @ p["s"] + p["s0"])
 
     def score(self, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -115,8 +124,9 @@ def fit(features: np.ndarray, rows: np.ndarray, labels: np.ndarray, seed: int =
     """Fit by Adam on all given documents at once; both labels weigh the same in total."""
     rng = np.random.default_rng(seed)
     shapes = {"e": (FEATURES, HIDDEN), "v": (HIDDEN, ATTENTION), "u": (HIDDEN, ATTENTION), "w": (ATTENTION,), "s": (HIDDEN,)}
-    p = {name: rng.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()} | {"e0": np.zeros(HIDDEN), "s0": np.zeros(1)}
-    mean, scale = (features.mean(0), features.std(0) + 0.02) if len(features) else (np.zeros(FEATURES), np.ones(FEATURES))
+    p = {name: rng.normal(0, shape[0] ** -0.5, shape).astype(np.float32) for name, shape in shapes.items()} | {"e0": np.zeros(HIDDEN, np.float32), "s0": np.zeros(1, np.float32)}
+    mean, scale = (features.mean(0, np.float64), features.std(0, np.float64) + 0.02) if len(features) else (np.zeros(FEATURES), np.ones(FEATURES))
+    mean, scale = mean.astype(np.float32), scale.astype(np.float32)
     model = AttentionModel(mean, scale, p)
     if not len(labels):
         p["s"][:] = 0  # nothing to learn from: every score is 0.5
@@ -124,6 +134,7 @@ def fit(features: np.ndarray, rows: np.ndarray, labels: np.ndarray, seed: int =
     x, starts = (features - mean) / scale, np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
     good = labels.mean()
     importance = np.where(labels == 1, 0.5 / max(good, 1e-9), 0.5 / max(1 - good, 1e-9)) / len(labels)
+    labels, importance = labels.astype(np.float32), importance.astype(np.float32)
     first, second = ({name: np.zeros_like(v) for name, v in p.items()} for _ in range(2))
     for k in range(1, ROUNDS + 1):
         for name, gradient in model.step(x, starts, rows, labels, importance).items():
@@ -154,7 +165,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING_DOCUMENT
     picked = picked.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id"))  # at most ``most`` rows
 
     def encode(batches):
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             features, rows = encode_passages(part.column("text"))
             cuts = np.searchsorted(rows, np.arange(len(part) + 1))
             blobs = [features[a:b].astype("<f4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
@@ -177,8 +188,8 @@ def quality_score(model: AttentionModel, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        parts = [model.score(*encode_passages(b.column(0))) for b in slices([pa.RecordBatch.from_arrays([column], names=["text"])], "text")]
-        return pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
+        parts = [model.score(*encode_passages(b.column(0))) for b in slices([pa.RecordBatch.from_arrays([column], names=["text"])], "text", SLICE_BYTES)]
+        return pa.array(np.concatenate(parts).astype(float) if parts else np.zeros(0), pa.float64())
 
     return score(F.coalesce(text.cast("binary"), F.lit(b"")))
 
