@@ -18,7 +18,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import map_arrow, slices, source
+from riskframe.llm.tables import map_arrow, slices, source, stored
 from riskframe.llm.words import text_words
 
 PASSAGE_WORDS = 64
@@ -171,7 +171,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING_DOCUMENT
             blobs = [features[a:b].astype("<f4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality").cast(pa.int32()), pa.array(blobs, pa.binary())], names=["doc_id", "quality", "features"])
 
-    rows = map_arrow(picked.select("doc_id", "quality", "text"), encode, "doc_id long, quality int, features binary")
+    # Written first, so that all tasks encode at once; the driver then fetches the few rows part by part.
+    rows = stored(map_arrow(picked.select("doc_id", "quality", "text"), encode, "doc_id long, quality int, features binary"), "training-passages")
     bags, found, held = [], [], 0
     for row in sorted(rows.toLocalIterator(), key=lambda r: (r.doc_id, r.features)):
         bag = np.frombuffer(row.features, "<f4").reshape(-1, FEATURES)
