@@ -64,8 +64,9 @@ def check_raw_tables(tables: dict[str, DataFrame]) -> DataFrame:
                 [grouped[p].select(col) for p in parent_names if p in grouped],
             ).distinct()
             orphans = (
-                g.select(col, "_n")
-                .where(F.col(col).isNotNull())
+                g.where(F.col(col).isNotNull())
+                .groupBy(col)  # one row per parent key, so a key with many rows joins as one
+                .agg(F.sum("_n").alias("_n"))
                 .join(parent_keys, col, "left_anti")
                 .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan"))
             )

@@ -16,6 +16,8 @@ Conventions (see :mod:`riskframe.functions.expressions`):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,17 +180,23 @@ def pos_cash_rollup(pos_cash: DataFrame) -> DataFrame:
     )
 
 
-def history_rollups(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All per-applicant rollups, keyed by their stored-table names."""
-    status = bureau_status_rollup(tables["bureau_balance"])
-    return {
-        "agg_bureau_balance": status,
+def history_rollups(
+    tables: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame] = lambda name, rollup: rollup
+) -> dict[str, DataFrame]:
+    """All history rollups, keyed by their stored-table names.
+
+    ``keep`` can store each rollup and return the stored table; the bureau
+    rollup then reads the stored monthly statuses instead of the raw ones.
+    """
+    status = keep("agg_bureau_balance", bureau_status_rollup(tables["bureau_balance"]))
+    rollups = {
         "agg_bureau": bureau_rollup(bureau_history_join(tables["bureau"], status)),
         "agg_previous_application": previous_application_rollup(tables["previous_application"]),
         "agg_pos_cash_balance": pos_cash_rollup(tables["pos_cash_balance"]),
         "agg_installments_payments": installment_rollup(tables["installments_payments"]),
         "agg_credit_card_balance": card_rollup(tables["credit_card_balance"]),
     }
+    return {"agg_bureau_balance": status} | {name: keep(name, rollup) for name, rollup in rollups.items()}
 
 
 def applicant_wide_table(

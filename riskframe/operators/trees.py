@@ -181,7 +181,11 @@ def expected_margin(ens: Ensemble) -> float:
 
 
 def tree_shap(ens: Ensemble, X: np.ndarray) -> np.ndarray:
-    """Exact path-dependent Shapley values of the margin, shape (rows, features)."""
+    """Exact path-dependent Shapley values of the margin, shape (rows, features).
+
+    A leaf's share depends only on which of its path's features a row
+    satisfies, so it is computed once per combination that occurs.
+    """
     n = X.shape[0]
     phi = np.zeros((n, ens.n_features))
     for tree, w in zip(ens.trees, ens.weights):
@@ -190,16 +194,18 @@ def tree_shap(ens: Ensemble, X: np.ndarray) -> np.ndarray:
             if d == 0:
                 continue
             z = np.array([zf for _, _, zf in feats])
-            o = np.ones((n, d))
+            code = np.zeros(n, dtype=np.int64)
             for j, (feat, splits, _) in enumerate(feats):
                 x = X[:, feat]
                 ok = np.ones(n, dtype=bool)
                 for thr, went_left in splits:
                     ok &= (x <= thr) if went_left else (x > thr)
-                o[:, j] = ok
+                code |= ok.astype(np.int64) << j
+            seen, row_code = np.unique(code, return_inverse=True)
+            o = ((seen[:, None] >> np.arange(d)) & 1).astype(np.float64)
             coef_w = np.array([factorial(k) * factorial(d - 1 - k) / factorial(d) for k in range(d)])
             for i in range(d):
-                poly = np.zeros((n, d))
+                poly = np.zeros((len(seen), d))
                 poly[:, 0] = 1.0
                 deg = 0
                 for j in range(d):
@@ -209,5 +215,5 @@ def tree_shap(ens: Ensemble, X: np.ndarray) -> np.ndarray:
                     shifted[:, 1 : deg + 2] = poly[:, : deg + 1] * o[:, j : j + 1]
                     poly = poly * z[j] + shifted
                     deg += 1
-                phi[:, feats[i][0]] += w * value * (o[:, i] - z[i]) * (poly @ coef_w)
+                phi[:, feats[i][0]] += (w * value * (o[:, i] - z[i]) * (poly @ coef_w))[row_code]
     return phi

@@ -125,7 +125,7 @@ def build_applicant_wide_table(spark: SparkSession, root: str) -> DataFrame:
     """
     store = store_for(spark, root)
     tables = raw_tables(spark, root)
-    stored = {name: store.write(name, df) for name, df in R.history_rollups(tables).items()}
+    stored = R.history_rollups(tables, store.write)
     wide = R.applicant_wide_table(
         R.application_features(tables["application_train"]),
         stored["agg_bureau"],

@@ -51,7 +51,7 @@ def applicant_scorer(spark: SparkSession, root: str):
     """
     model, feats, pipe, _ = chosen_model(spark, root)
     store = store_for(spark, root)
-    stored = {name: store.write(name, df) for name, df in R.history_rollups(raw_tables(spark, root)).items()}
+    stored = R.history_rollups(raw_tables(spark, root), store.write)
 
     def score_batch(batch: DataFrame) -> DataFrame:
         wide = R.applicant_wide_table(

@@ -68,7 +68,7 @@ def test_shap_equals_brute_force_shapley(fitted):
 
 def test_shap_rows_add_up_to_log_odds(spark, fitted):
     df, feats, model, ens = fitted
-    shap = X.shap_values(ens, df, feats, model.stages[0].transform(df))
+    shap = X.shap_values(ens, df, feats, model.stages[0])
     sums = {r[0]: r[1] + r[2] for r in shap.groupBy("sk_id_curr").agg({"shap": "sum", "base_value": "first"}).collect()}
     probs = model.transform(df).select("sk_id_curr", vector_to_array("probability")[1].alias("p")).collect()
     for key, p in probs:
