@@ -1,6 +1,6 @@
 """Benchmark decontamination: find test items that documents quote, exactly or nearly.
 
-Every item is searched with windows of its own length. A window's weighted word shingles give a 64-bit SimHash; similar
+Every item is searched with windows of its own length; a text shorter than the item is one window. A window's weighted word shingles give a 64-bit SimHash; similar
 shingle sets give fingerprints that differ in few bits. Fingerprints are indexed by eight blocks of eight bits: two that
 differ in at most ``RADIUS`` bits differ in at most two bits in some block, so looking up each block with up to two bits
 flipped finds every item within the radius. Candidates are verified by their exact weighted-shingle similarity.
@@ -96,9 +96,8 @@ class Benchmark:
         gained = np.zeros(len(grams) + 1)
         gained[near + 1] = self.weight(grams[near])
         gained = np.cumsum(gained)
-        for size, items in self.sizes.items():
-            if size > len(grams):
-                break
+        for length, items in self.sizes.items():
+            size = min(length, len(grams))
             starts = np.flatnonzero(gained[size:] - gained[:-size] >= self.similarity * items.least_weight - 1e-9)
             best: dict[int, tuple[float, int]] = {}
             for run in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1) if len(starts) else ():

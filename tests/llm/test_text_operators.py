@@ -117,6 +117,15 @@ def test_benchmark_items_are_found_whole_or_nearly(spark, documents):
     assert rows[-3][1].encode()[exact.start_byte : exact.end_byte].decode() == prose(901, 20).upper() and exact.similarity == 1
 
 
+def test_texts_shorter_than_an_item_can_quote_it(spark, documents):
+    item = prose(903, 50).split()
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = [(1, " ".join(item[:-1])), (2, " ".join(item[4:])), (3, " ".join(item[:30])), (4, " ".join(item[:3] + item[4:]))]
+    found = {r.doc_id: r for r in decontamination.benchmark_matches(documents(rows), items).collect()}
+    assert set(found) == {1, 2, 4} and found[1].similarity == pytest.approx(45 / 46)
+    assert (found[1].start_byte, found[1].end_byte) == (0, len(rows[0][1]))
+
+
 def test_packing_places_every_token_once(documents):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
