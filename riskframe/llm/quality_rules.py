@@ -88,12 +88,23 @@ def _vector(rows: DataFrame) -> DataFrame:
 
 
 def _groups(rows: DataFrame, least: int) -> DataFrame:
-    """Add ``group``: language and source, only the language, or nothing, by how many documents there are."""
+    """Add ``group``, which judges a row, and ``informs``, the groups whose estimates the row is part of.
+
+    A row is judged by its language and source, only its language, or the whole corpus, by how many documents there are.
+    It informs each of the three that judges any row.
+    """
     counts = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    languages = counts.groupBy(F.col("lang").alias("l_")).agg(F.sum("n").alias("in_lang"))
-    key = F.when(F.col("n") >= least, F.to_json(F.struct("lang", "source"))).when(F.col("in_lang") >= least, F.to_json(F.struct("lang"))).otherwise("")
+    languages = counts.groupBy(F.col("lang").alias("l_")).agg(F.sum("n").alias("in_lang"), F.min("n").alias("smallest"))
+    corpus = F.lit(not languages.where(F.col("in_lang") < least).isEmpty())
+    by_source, by_language = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
+    large_source, large_language = F.col("n") >= least, F.col("in_lang") >= least
+    key = F.when(large_source, F.concat(F.lit("source "), by_source)).when(large_language, F.concat(F.lit("language "), by_language)).otherwise("")
+    informs = F.array_compact(F.array(
+        F.when(large_source, F.concat(F.lit("source "), by_source)),
+        F.when(large_language & (F.col("smallest") < least), F.concat(F.lit("language "), by_language)),
+        F.when(corpus, "")))
     named = counts.join(languages, F.col("lang").eqNullSafe(F.col("l_")))
-    named = stored(named.select("l_", F.col("source").alias("s_"), key.alias("group")), "quality-groups")
+    named = stored(named.select("l_", F.col("source").alias("s_"), key.alias("group"), informs.alias("informs")), "quality-groups")
     return rows.join(named, F.col("lang").eqNullSafe(F.col("l_")) & F.col("source").eqNullSafe(F.col("s_"))).drop("l_", "s_")
 
 
@@ -137,7 +148,7 @@ def quality_rules(docs: DataFrame, most_distance: float = MOST_DISTANCE, least_g
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = stored(_vector(text_statistics(docs)).withColumn("base_failed", failed), "quality-statistics")
     rows = _groups(rows, least_group)
-    fit = stored(rows.where("NOT base_failed").select("group", *(f"x{k}" for k in range(len(STATISTICS)))), "quality-vectors")
+    fit = stored(rows.where("NOT base_failed").select(F.explode("informs").alias("group"), *(f"x{k}" for k in range(len(STATISTICS)))), "quality-vectors")
     middle = [F.percentile_approx(f"x{k}", F.lit(0.5), F.lit(1000)).alias(f"m{k}") for k in range(len(STATISTICS))]
     spread = {f"c{i}{j}": F.lit(floor if i == j else 0.0) for i, (_, floor) in enumerate(STATISTICS.values()) for j in range(i + 1)}
     estimates = fit.groupBy("group").agg(*middle).withColumns(spread)

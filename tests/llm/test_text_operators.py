@@ -50,6 +50,14 @@ def test_quality_rules_reject_only_the_outliers(documents):
     assert quality_rules.quality_rules(documents(rows, None, None)).where("kept").count() == 300
 
 
+def test_small_sources_are_measured_against_all_documents(documents):
+    junk = [" ".join(f"{w}%%%$$$" for w in prose(k, 80).split()) for k in range(6)]
+    good = [(k, prose(k, 80 + k % 50)) for k in range(300)]
+    docs = documents(good, "de", "large").unionAll(documents([(1000 + k, t) for k, t in enumerate(junk[:5])], "de", "small"))
+    docs = docs.unionAll(documents([(2000, junk[5])], "fr", "single")).unionAll(documents([(3000, prose(7000, 90))], None, None))
+    assert {r.doc_id for r in quality_rules.quality_rules(docs).where("kept").collect()} == {*range(300), 3000}
+
+
 def brute_groups(rows, size: int, percent: int) -> list[tuple]:
     sets = []
     for _, text in rows:
