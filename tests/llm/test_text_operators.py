@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskframe.llm import decontamination, language_id, ngram_join, packing, quality_classifier, quality_rules, repeated_passages, token_counts, token_files, web_archive
-from riskframe.llm.tables import tokenizer_file
+from riskframe.llm.tables import folded, tokenizer_file
 
 ODD = [(1, prose(1, 120)), (2, None), (3, ""), (4, " \n\t "), (5, "one"), (6, prose(1, 120)), (6, prose(1, 120)), (7, "É  x<|endoftext|>'s 12  \n\n b"), (None, prose(9, 60)), (8, prose(8, 9000))]
 
@@ -106,6 +106,15 @@ def test_repeated_passages_are_found_and_cut(documents):
     assert words(left[11]) == words(f"{prose(11, 90)} {prose(511, 70)}")
 
 
+def test_folding_leaves_only_letters_of_uneven_length(spark):
+    letters = [chr(c) for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000]
+    rows = spark.createDataFrame([(c, f"\u00c4{c}\u0416") for c in letters], "letter string, text string")
+    wrong = rows.where((F.octet_length(folded(F.col("text"))) != F.octet_length("text")) | ~folded(F.col("text")).cast("string").rlike("(?s)^\u00e4.+\u0436$"))
+    assert wrong.count() == 0
+    text = "\u0130\u0130 \u00c7AY \u1e9e \u00dcST\u0130"
+    assert spark.range(1).select(folded(F.lit(text)).cast("string")).first()[0] == "\u0130\u0130 \u00e7ay \u1e9e \u00fcst\u0130"
+
+
 def test_compact_windows_hold_every_passage():
     values = np.random.default_rng(3).permutation(200)
     windows = repeated_passages.compact_windows(values, 20)
