@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import folded, map_arrow, slices, source
+from riskframe.llm.tables import folded, map_arrow, slices, source, stored
 from riskframe.llm.words import column_words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -39,6 +39,44 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
     return ((sums > 1e-9).astype(np.uint64) << _SHIFTS).sum(1, dtype=np.uint64)
 
 
+@dataclass
+class Weights:
+    """Shingle weights: the fewer of ``total`` items have a shingle, the more it tells.
+
+    Only shingles of two or more items are listed, in ascending order; all others weigh as much as one of a single item.
+    """
+
+    total: int
+    shared: np.ndarray
+    counts: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        counts = np.ones(len(hashes))
+        if len(self.shared):
+            at = np.minimum(np.searchsorted(self.shared, hashes), len(self.shared) - 1)
+            counts = np.where(self.shared[at] == hashes, self.counts[at], 1)
+        return np.log1p(self.total / counts)
+
+
+def _item_shingles(texts: pa.Array) -> list[np.ndarray]:
+    """The shingles of every item; one of fewer than five words has none."""
+    return [shingles(w, SHINGLE_WORDS) if len(w) >= SHINGLE_WORDS else w[:0] for w, _, _ in column_words(texts)]
+
+
+def shingle_weights(items: DataFrame) -> Weights:
+    """Weights over all ``items`` (text in UTF-8 bytes)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            found = [np.unique(g) for g in _item_shingles(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["shingle"])
+
+    counts = map_arrow(items.select("text"), read, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+    hashes = counts.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Weights(items.count(), hashes[order], counts.column("n").to_numpy()[order])
+
+
 @dataclass
 class _Items:
     """Items of one length in words, and their block index: index[b, byte] tells which items may match."""
@@ -51,42 +89,36 @@ class _Items:
 
 
 class Benchmark:
-    """A block of benchmark items, ready to be searched for in texts."""
+    """A block of benchmark items, ready to be searched for in texts; ``weights`` are those of the whole benchmark."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY) -> None:
+    def __init__(self, items: list[tuple[int, bytes]], weights: Weights, similarity: float = SIMILARITY) -> None:
         self.similarity = similarity
-        rows = pa.array([text.encode() for _, text in items], pa.binary())
-        words = [w for w, _, _ in column_words(rows)]
-        grams = [shingles(w, SHINGLE_WORDS) if len(w) >= SHINGLE_WORDS else w[:0] for w in words]
-        self.known, counts = np.unique(np.concatenate([np.unique(g) for g in grams]) if grams else np.zeros(0, np.uint64), return_counts=True)
-        self.weights = np.log1p(len(items) / counts)
-        self.foreign = np.log1p(len(items))  # weight of a shingle that no item has
+        grams = _item_shingles(pa.array([text for _, text in items], pa.binary()))
+        self.known = np.unique(np.concatenate(grams))
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.known >> np.uint64(42)] = True
         by_size: dict[int, list[int]] = {}
         for k, g in enumerate(grams):
             if len(g):
                 by_size.setdefault(len(g), []).append(k)
-        self.sizes = {size: self._index([(items[k][0], grams[k]) for k in ks]) for size, ks in sorted(by_size.items())}
-
-    def weight(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
-        return np.where(self.known[at] == hashes, self.weights[at], self.foreign) if len(self.known) else np.full(len(hashes), self.foreign)
+        self.sizes = {size: self._index([(items[k][0], grams[k]) for k in ks], weights) for size, ks in sorted(by_size.items())}
 
-    def _index(self, items: list[tuple[int, np.ndarray]]) -> _Items:
-        prints = _fingerprints(np.stack([self.weight(g) @ _signs(g) for _, g in items]))
+    @staticmethod
+    def _index(items: list[tuple[int, np.ndarray]], weights: Weights) -> _Items:
+        prints = _fingerprints(np.stack([weights.of(g) @ _signs(g) for _, g in items]))
         index = np.zeros((8, 256, len(items)), bool)
         for block in range(8):
             values = (prints >> np.uint64(8 * block)).astype(np.uint8)
             index[block, (values[:, None] ^ _FLIPS).ravel(), np.repeat(np.arange(len(items)), len(_FLIPS))] = True
-        least = min(self.weight(np.unique(g)).sum() for _, g in items)
+        least = min(weights.of(np.unique(g)).sum() for _, g in items)
         return _Items([i for i, _ in items], [np.unique(g) for _, g in items], least, prints, index)
 
-    def _similarity(self, a: np.ndarray, b: np.ndarray) -> float:
-        both = self.weight(np.intersect1d(a, b, assume_unique=True)).sum()
-        return float(both / (self.weight(a).sum() + self.weight(b).sum() - both))
+    @staticmethod
+    def _similarity(a: np.ndarray, b: np.ndarray, weights: Weights) -> float:
+        both = weights.of(np.intersect1d(a, b, assume_unique=True)).sum()
+        return float(both / (weights.of(a).sum() + weights.of(b).sum() - both))
 
-    def search(self, words: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    def search(self, words: np.ndarray, weights: Weights) -> Iterator[tuple[int, int, int, float]]:
         """(item id, first word, words, similarity) of the best window for every item that the text quotes."""
         grams = shingles(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else words[:0]
         near = np.flatnonzero(self.seen[grams >> np.uint64(42)])
@@ -94,7 +126,7 @@ class Benchmark:
         if not len(near):
             return
         gained = np.zeros(len(grams) + 1)
-        gained[near + 1] = self.weight(grams[near])
+        gained[near + 1] = weights.of(grams[near])
         gained = np.cumsum(gained)
         for length, items in self.sizes.items():
             size = min(length, len(grams))
@@ -105,7 +137,7 @@ class Benchmark:
                     part = run[a : a + 4096]
                     low, high = int(part[0]), int(part[-1]) + size
                     sums = np.zeros((high - low + 1, 64))
-                    np.cumsum(self.weight(grams[low:high])[:, None] * _signs(grams[low:high]), axis=0, out=sums[1:])
+                    np.cumsum(weights.of(grams[low:high])[:, None] * _signs(grams[low:high]), axis=0, out=sums[1:])
                     prints = _fingerprints(sums[part - low + size] - sums[part - low])
                     maybe = np.zeros((len(part), len(items.ids)), bool)
                     for block in range(8):
@@ -113,7 +145,7 @@ class Benchmark:
                     window, item = np.nonzero(maybe)
                     close = np.bitwise_count(prints[window] ^ items.fingerprints[item]) <= RADIUS
                     for w, k in zip(part[window[close]].tolist(), item[close].tolist()):
-                        found = self._similarity(np.unique(grams[w : w + size]), items.shingles[k])
+                        found = self._similarity(np.unique(grams[w : w + size]), items.shingles[k], weights)
                         if found >= self.similarity and found > best.get(k, (0.0, 0))[0]:
                             best[k] = (found, w)
             for k, (found, w) in sorted(best.items()):
@@ -126,6 +158,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; extra columns are ignored. NULL and empty texts quote
     nothing; an item of fewer than five words can't be told from chance and is not searched for. Repeated rows count
     once. The benchmark is a query set: it is read in blocks of ``ITEMS_AT_ONCE`` items, each searched in all documents.
+    Every task also holds the shingles that two or more items share, 16 bytes each, so the blocks don't change results.
 
     Columns: doc_id, item_id, start_byte and end_byte of the passage in the UTF-8 text, similarity.
     """
@@ -133,14 +166,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     schema = "doc_id long, item_id long, start_byte long, end_byte long, similarity double"
     slim = docs.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text")).where("text IS NOT NULL")
 
-    def search(items: list[tuple[int, str]]) -> DataFrame:
-        sent = spark.sparkContext.broadcast(Benchmark(items, similarity))  # at most ITEMS_AT_ONCE items
+    items = benchmark.select(F.col("item_id").cast("long"), folded(F.col("text")).alias("text")).where("text IS NOT NULL").distinct()
+    items = stored(items, "benchmark-items")
+    weights = spark.sparkContext.broadcast(shingle_weights(items))
+
+    def search(items: list[tuple[int, bytes]]) -> DataFrame:
+        sent = spark.sparkContext.broadcast(Benchmark(items, weights.value, similarity))  # at most ITEMS_AT_ONCE items
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "text"):
                 found = []
                 for doc_id, (words, first, last) in zip(part.column("doc_id").to_pylist(), column_words(part.column("text"))):
-                    found += [(doc_id, item, int(first[w]), int(last[w + n - 1]), s) for item, w, n, s in sent.value.search(words)]
+                    found += [(doc_id, item, int(first[w]), int(last[w + n - 1]), s) for item, w, n, s in sent.value.search(words, weights.value)]
                 if found:
                     kinds = [*[pa.int64()] * 4, pa.float64()]
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=["doc_id", "item_id", "start_byte", "end_byte", "similarity"])
@@ -148,8 +185,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
         return map_arrow(slim, run, schema)
 
     found, block = spark.createDataFrame([], schema), []
-    for row in benchmark.select(F.col("item_id").cast("long"), folded(F.col("text")).cast("string").alias("text")).where("text IS NOT NULL").distinct().toLocalIterator():
-        block.append((row.item_id, row.text))
+    for row in items.toLocalIterator():
+        block.append((row.item_id, bytes(row.text)))
         if len(block) == ITEMS_AT_ONCE:
             found, block = found.unionAll(search(block)), []
     if block:

@@ -143,6 +143,17 @@ def test_texts_shorter_than_an_item_can_quote_it(spark, documents):
     assert (found[1].start_byte, found[1].end_byte) == (0, len(rows[0][1]))
 
 
+def test_similarity_does_not_depend_on_item_blocks(spark, documents, monkeypatch):
+    common = prose(904, 20)
+    items = spark.createDataFrame([(k, f"{common} {prose(905 + k, 20)}") for k in range(7)], "item_id long, text string")
+    near = [f"{common} {prose(905 + k, 20)}".split() for k in range(7)]
+    docs = documents([(k, " ".join([*w[:38], "other", "end"])) for k, w in enumerate(near)])
+    find = lambda: sorted(map(tuple, decontamination.benchmark_matches(docs, items).collect()))
+    whole = find()
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    assert len(whole) == 7 and find() == whole
+
+
 def test_packing_places_every_token_once(documents):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
