@@ -122,15 +122,18 @@ class Benchmark:
         """(item id, first word, words, similarity) of the best window for every item that the text quotes."""
         grams = shingles(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else words[:0]
         near = np.flatnonzero(self.seen[grams >> np.uint64(42)])
-        near = near[np.isin(grams[near], self.known)]
+        near = near[self.known[np.minimum(np.searchsorted(self.known, grams[near]), len(self.known) - 1)] == grams[near]]
         if not len(near):
             return
         gained = np.zeros(len(grams) + 1)
         gained[near + 1] = weights.of(grams[near])
         gained = np.cumsum(gained)
         for length, items in self.sizes.items():
+            least = self.similarity * items.least_weight - 1e-9
+            if gained[-1] < least:
+                continue
             size = min(length, len(grams))
-            starts = np.flatnonzero(gained[size:] - gained[:-size] >= self.similarity * items.least_weight - 1e-9)
+            starts = np.flatnonzero(gained[size:] - gained[:-size] >= least)
             best: dict[int, tuple[float, int]] = {}
             for run in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1) if len(starts) else ():
                 for a in range(0, len(run), 4096):
@@ -164,7 +167,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, start_byte long, end_byte long, similarity double"
-    slim = docs.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text")).where("text IS NOT NULL")
+    slim = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text"))
 
     items = benchmark.select(F.col("item_id").cast("long"), folded(F.col("text")).alias("text")).where("text IS NOT NULL").distinct()
     items = stored(items, "benchmark-items")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.session import work_dir
 
 
-# Letters whose lower case has another length in UTF-8.
+# Letters whose lower case has another length in UTF-8; that of the first three is longer, that of the others shorter.
 _UNEVEN = "\u0130\u023a\u023e\u1e9e\u2126\u212a\u212b\u2c62\u2c64\u2c6d\u2c6e\u2c6f\u2c70\u2c7e\u2c7f\ua78d\ua7aa\ua7ab\ua7ac\ua7ad\ua7ae\ua7b0\ua7b1\ua7b2\ua7c5\ua7cb\ua7dc"
 _PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -40,7 +40,10 @@ def folded(text: Column) -> Column:
     text = text.cast("string")
     parts = F.split(text, f"(?<=[{_UNEVEN}])|(?=[{_UNEVEN}])")
     around = F.array_join(F.transform(parts, lambda part: F.when(part.isin(*_UNEVEN), part).otherwise(F.lower(part))), "")
-    return F.when(text.rlike(f"[{_UNEVEN}]"), around).otherwise(F.lower(text)).cast("binary")
+    uneven = F.octet_length(F.lower(text)) != F.octet_length(text)
+    for letter in _UNEVEN[:3]:  # lengths can only cancel out where one of these is
+        uneven = uneven | F.contains(text, F.lit(letter))
+    return F.when(uneven, around).otherwise(F.lower(text)).cast("binary")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
