@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import work_dir
+from riskframe.sources.raw import _fs
 
 
 # Letters whose lower case has another length in UTF-8; that of the first three is longer, that of the others shorter.
@@ -32,6 +33,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Replaced:
+    """A table that every round of a loop writes anew: the version before the last one is removed.
+
+    Only folders that this object has written are removed, and only once a newer version is complete.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.path, self.versions = spark, work_dir(spark, "llm", f"{name}-{uuid.uuid4().hex}"), 0
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the version before, and read it back."""
+        self.versions += 1
+        df.write.parquet(f"{self.path}/{self.versions}")
+        if self.versions > 1:
+            fs, old = _fs(self.spark, f"{self.path}/{self.versions - 1}")
+            fs.delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{self.versions}")
+
+
+def joined_evenly(rows: DataFrame, lookup: DataFrame, key: str, by: str, salts: int = 64) -> DataFrame:
+    """``rows`` with the columns of ``lookup`` (one row per key), for keys that may hold a large share of all rows.
+
+    The rows of a key are dealt out by column ``by``; its lookup row is copied only to the places where the key has rows.
+    """
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(salts)))
+    copies = dealt.select(key, "salt").distinct().join(lookup, key)
+    return dealt.join(copies, [key, "salt"], "left").drop("salt")
+
+
 def folded(text: Column) -> Column:
     """Lower-case UTF-8 bytes of a text in which every byte stays in its place.
 
