@@ -6,9 +6,9 @@ statistics; applying a model is a single projection of built-in expressions.
 Configuration and fitted statistics are JSON text params, so every stage
 saves and loads with the standard ML persistence, alone or in a pipeline.
 
-Exact statistics are the default (``median`` and ``percentile`` interpolate
-linearly). Their aggregation buffers hold each distinct value, so for very
-large inputs pass ``relative_error`` to use ``percentile_approx`` instead.
+Exact quantiles, interpolated linearly, are the default and read the input up
+to three times (see :mod:`riskframe.operators.ranks`); ``relative_error``
+switches to ``percentile_approx``, which reads it once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import finite_or_null, flag, safe_ratio
+from riskframe.operators.ranks import exact_quantiles
 
 
 class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
@@ -52,23 +53,14 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return model
 
 
-def _quantile_exprs(cols, probs, relative_error):
-    out = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        if relative_error:
-            accuracy = max(1, int(round(1.0 / relative_error)))
-            out.append(F.percentile_approx(x, list(probs), accuracy).alias(c))
-        else:
-            out.append(F.percentile(x, F.array(*[F.lit(p) for p in probs])).alias(c))
-    return out
-
-
 def quantiles(df: DataFrame, cols, probs, relative_error: float | None = None) -> dict[str, list | None]:
-    """Quantiles of several columns in one aggregation: ``{column: [q(p) for p in probs]}``."""
+    """Quantiles of several columns at once: ``{column: [q(p) for p in probs]}``, None for a column without values."""
     if not cols:
         return {}
-    row = df.agg(*_quantile_exprs(cols, probs, relative_error)).first()
+    if not relative_error:
+        return exact_quantiles(df, cols, probs)
+    accuracy = max(1, int(round(1.0 / relative_error)))
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), list(probs), accuracy).alias(c) for c in cols]).first()
     return {c: (list(row[c]) if row[c] is not None else None) for c in cols}
 
 

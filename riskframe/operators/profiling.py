@@ -2,18 +2,25 @@
 
 Column-wise statistics are computed in one aggregation over all columns and
 then unpivoted, so a profile scans the table once per view. Pairwise
-correlations unpivot each row into (pair, x, y) and aggregate by pair, which
-keeps the plan small however many columns there are.
+correlations add up one matrix of sums per task. Exact quartiles come from
+:mod:`riskframe.operators.ranks`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from riskframe.operators.ranks import exact_quantiles
 from riskframe.operators.rollups import KEY, LABEL
 
+QUARTILES = [0.25, 0.5, 0.75]
+
 
 def _numeric(df: DataFrame, exclude=()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
@@ -32,6 +39,10 @@ def _stack(row_df: DataFrame, names: list[str], fields: list[str]) -> DataFrame:
     return row_df.select(F.inline(F.array(*structs)))
 
 
+def _values(numbers: list[float] | None):
+    return F.lit(None).cast("array<double>") if numbers is None else F.array(*map(F.lit, numbers))
+
+
 def select_by_role(spark: SparkSession, df: DataFrame, exclude=(KEY, LABEL)) -> DataFrame:
     """Feature columns by role, numeric or categorical, from the schema alone."""
     rows = []
@@ -66,23 +77,20 @@ def table_profile(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: list[str] | None = None, relative_error: float | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of numeric columns."""
     cols = cols if cols is not None else _numeric(df)
+    exact = {} if relative_error else exact_quantiles(df, cols, QUARTILES)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = (
-            F.percentile_approx(x, [0.25, 0.5, 0.75], max(1, int(round(1 / relative_error))))
-            if relative_error
-            else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        )
         aggs += [
             F.count(x).alias(f"count_{i}"),
             F.avg(x).alias(f"mean_{i}"),
             F.stddev_samp(x).alias(f"std_{i}"),
             F.min(x).alias(f"min_{i}"),
-            q.alias(f"q_{i}"),
             F.max(x).alias(f"max_{i}"),
         ]
-    row = df.agg(*aggs)
+        if relative_error:
+            aggs.append(F.percentile_approx(x, QUARTILES, max(1, int(round(1 / relative_error)))).alias(f"q_{i}"))
+    row = df.agg(*aggs).select("*", *[_values(exact[c]).alias(f"q_{i}") for i, c in enumerate(cols) if c in exact])
     out = _stack(row, cols, ["count", "mean", "std", "min", "q", "max"])
     return out.select(
         "column_name",
@@ -164,12 +172,8 @@ def numeric_histograms(df: DataFrame, cols: list[str], bins: int = 30) -> DataFr
 
 def boxplot_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values inside the fences) and outlier counts."""
-    q_row = df.agg(
-        *[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{i}") for i, c in enumerate(cols)]
-    ).first()
     fences = {}
-    for i, c in enumerate(cols):
-        q = q_row[f"q_{i}"]
+    for c, q in exact_quantiles(df, cols, QUARTILES).items():
         fences[c] = None if q is None else (q[0], q[1], q[2], q[0] - k * (q[2] - q[0]), q[2] + k * (q[2] - q[0]))
     aggs = []
     for i, c in enumerate(cols):
@@ -207,25 +211,50 @@ def _pearson(x, y):
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
+def _pair_sums(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Sums over the rows where both columns of a pair (a, b) have values: one matrix per task, added up by pair.
+
+    Values are taken relative to their column's mean, so large ones lose no digits. ``varies`` compares the
+    smallest with the largest value of ``a``, which tells a constant column exactly.
+    """
+    values = [F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]
+    means = df.select(*values).agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(len(cols))]).first()
+    centre = np.array([m or 0.0 for m in means])
+    shape = (len(cols), len(cols))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, x, xx, xy = (np.zeros(shape) for _ in range(4))
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        for batch in batches:
+            given = np.column_stack([column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns])
+            raw = np.column_stack([column.to_numpy(zero_copy_only=False).astype(np.float64) for column in batch.columns])
+            there, part = given.astype(np.float64), np.where(given, raw - centre, 0.0)
+            n += there.T @ there
+            x += part.T @ there
+            xx += (part * part).T @ there
+            xy += part.T @ part
+            for b in range(len(cols)):
+                both = given & given[:, b : b + 1]
+                low[:, b] = np.minimum(low[:, b], np.where(both, raw, np.inf).min(axis=0, initial=np.inf))
+                high[:, b] = np.maximum(high[:, b], np.where(both, raw, -np.inf).max(axis=0, initial=-np.inf))
+        a, b = np.indices(shape).reshape(2, -1).astype(np.int32)
+        parts = [a, b, *(m.ravel() for m in (n, x, x.T, xx, xx.T, xy, low, high, low.T, high.T))]
+        yield pa.RecordBatch.from_arrays([pa.array(part) for part in parts], names=names)
+
+    names = ["a", "b", "n", "x", "y", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high"]
+    sums = df.select(*values).mapInArrow(add, "a int, b int, " + ", ".join(f"{name} double" for name in names[2:]))
+    return sums.groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in names[2:8]], (
+        (F.min("x_low") < F.max("x_high")) & (F.min("y_low") < F.max("y_high"))).alias("vary"))
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    NULL for fewer than two complete rows or a constant column. Each row is
-    unpivoted into its upper-triangle pairs, aggregated by pair, and mirrored.
+    NULL for fewer than two complete rows or a constant column.
     """
-    n = len(cols)
-    values = F.array(*[F.col(c).cast("double") for c in cols])
-    pairs = F.array(
-        *[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b")) for i in range(n) for j in range(i, n)]
-    )
-    long = df.select(values.alias("_v")).select(F.col("_v"), F.explode(pairs).alias("_p")).select(
-        F.col("_p.a").alias("a"),
-        F.col("_p.b").alias("b"),
-        F.element_at("_v", F.col("_p.a") + 1).alias("x"),
-        F.element_at("_v", F.col("_p.b") + 1).alias("y"),
-    )
-    upper = long.groupBy("a", "b").agg(_pearson(F.col("x"), F.col("y")).alias("corr"))
-    mirrored = upper.unionByName(upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "corr"))
+    spread = lambda square, total: F.col(square) - F.col(total) * F.col(total) / F.col("n")
+    corr = F.try_divide(F.col("xy") - F.col("x") * F.col("y") / F.col("n"), F.sqrt(spread("xx", "x") * spread("yy", "y")))
+    mirrored = _pair_sums(df, cols).select("a", "b", F.when(F.col("vary"), corr).alias("corr"))
     names = F.array(*[F.lit(c) for c in cols])
     return mirrored.select(
         F.element_at(names, F.col("a") + 1).alias("column_a"),
@@ -299,10 +328,8 @@ def lime_background(df: DataFrame, cols: list[str]) -> DataFrame:
     Boundaries are the distinct values among a feature's 25th, 50th and 75th
     percentiles; a value's bin is the number of boundaries strictly below it.
     """
-    q_row = df.agg(
-        *[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{i}") for i, c in enumerate(cols)]
-    )
-    bounds = _stack(q_row, cols, ["q"]).select("column_name", F.array_distinct("q").alias("_bounds"))
+    bounds = df.sparkSession.createDataFrame(
+        [(c, sorted(set(q or []))) for c, q in exact_quantiles(df, cols, QUARTILES).items()], "column_name string, _bounds array<double>")
     long = (
         df.select(*[F.col(c).cast("double").alias(c) for c in cols])
         .unpivot([], cols, "column_name", "value")
