@@ -8,21 +8,24 @@ feature list travels with them as a JSON file next to the saved pipeline.
 from __future__ import annotations
 
 import json
-import math
 import time
 import uuid
+from collections.abc import Iterator
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+import numpy as np
+import pandas as pd
+from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.operators.boosting import Settings, ensemble, fit_trials
+from riskframe.operators.cleaning import _Stage
 from riskframe.operators.features import ContinuousStandardizer
-from riskframe.operators.cleaning import MedianImputer
+from riskframe.operators.trees import Ensemble, log_odds
 from riskframe.sources.raw import _fs, list_names
-from riskframe.operators.trees import Ensemble, round_margins
 
 
 def class_weights(df: DataFrame, label: str = "target") -> DataFrame:
@@ -77,16 +80,47 @@ def logistic_pipeline(features: list[str], label: str = "target", max_iter: int
     )
 
 
-def boosted_pipeline(features: list[str], label: str = "target", **params) -> Pipeline:
-    """Median-fill remaining NULLs, assemble, gradient-boosted trees on log-loss."""
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, lossType="logistic", **params)
-    return Pipeline(
-        stages=[
-            MedianImputer(features, otherwise=0.0),
-            VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error"),
-            gbt,
-        ]
-    )
+class BoostedTrees(Model, _Stage):
+    """Fitted boosted trees: adds ``probability``, a vector of both classes, from columns that may be NULL."""
+
+    def __init__(self, trees: Ensemble | None = None, features: list[str] | None = None):
+        super().__init__()
+        self._init_stage(trees and {"features": features}, trees and trees.to_dict())
+
+    @property
+    def ensemble(self) -> Ensemble:
+        return Ensemble.from_dict(self.fitted)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        spec = self.fitted
+
+        def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            trees = Ensemble.from_dict(spec)
+            for rows in batches:
+                values = np.stack(rows.to_list()) if len(rows) else np.zeros((0, trees.n_features))
+                yield pd.Series(1 / (1 + np.exp(-log_odds(trees, values))))
+
+        values = F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(float("nan"))) for f in self.cfg["features"]])
+        p = F.pandas_udf(predict, "double")(values)
+        return df.withColumn("_default", p).withColumn("probability", array_to_vector(F.array(1 - F.col("_default"), F.col("_default")))).drop("_default")
+
+
+def fit_boosted(train: DataFrame, features: list[str], settings: Settings, label: str = "target") -> PipelineModel:
+    """Boosts ``settings.rounds`` trees on ``train``."""
+    (fit,), edges = fit_trials(train, None, features, [settings], label=label)
+    return PipelineModel([BoostedTrees(ensemble(fit, edges), features)])
+
+
+def boost_with_early_stopping(train: DataFrame, valid: DataFrame, features: list[str], settings: Settings, patience: int = 50,
+                              label: str = "target") -> tuple[DataFrame, PipelineModel]:
+    """Boosts until ``patience`` rounds pass without a better validation ROC area.
+
+    Returns the table of rounds (round, val_auc, kept) and the model cut at the best one.
+    """
+    (fit,), edges = fit_trials(train, valid, features, [settings], patience, label=label)
+    rows = [(r, auc, r == fit.best()) for r, auc in enumerate(fit.aucs, 1)]
+    table = train.sparkSession.createDataFrame(rows, "round int, val_auc double, kept boolean")
+    return table, PipelineModel([BoostedTrees(ensemble(fit, edges, fit.best()), features)])
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str], threshold: float | None = None) -> DataFrame:
@@ -146,14 +180,12 @@ class ModelStore:
 # -- fitted boosted trees -------------------------------------------------------------
 
 
-def split_gain_table(spark: SparkSession, ensemble, features: list[str]) -> DataFrame:
+def split_gain_table(spark: SparkSession, ensemble: Ensemble, features: list[str]) -> DataFrame:
     """Total split gain and split count per feature over all trees (0 for unused features).
 
     Built from the fitted trees' arrays, whose size is bounded by trees x
     nodes, so the table has one row per feature.
     """
-    import numpy as np
-
     gain = np.zeros(len(features))
     splits = np.zeros(len(features), dtype=np.int64)
     for tree in ensemble.trees:
@@ -169,109 +201,3 @@ def top_features(gains: DataFrame, k: int = 30) -> DataFrame:
     order = Window.orderBy(F.col("gain").desc(), F.col("feature"))
     ranked = gains.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("rank", "feature", "gain", "splits")
-
-
-def round_scores(model: PipelineModel, ensemble, rows: DataFrame, features: list[str], key: str = "sk_id_curr",
-                 label: str = "target") -> DataFrame:
-    """(round, key, label, margin) for every row and boosting round of ``model``.
-
-    The fitted trees travel with the task; each Arrow batch of rows is pushed
-    through all trees at once with numpy and the running margins are emitted.
-    """
-    import numpy as np
-    import pandas as pd
-
-    assembled = model.stages[0].transform(rows).select(key, label, *features)
-    n_trees = len(ensemble.trees)
-    spec = ensemble.to_dict()
-
-    def per_batch(batches):
-        ens = Ensemble.from_dict(spec)
-        for pdf in batches:
-            X = pdf[features].to_numpy(dtype=np.float64)
-            m = round_margins(ens, X)
-            yield pd.DataFrame(
-                {
-                    "round": np.tile(np.arange(1, n_trees + 1, dtype=np.int32), len(pdf)),
-                    key: np.repeat(pdf[key].to_numpy(), n_trees),
-                    label: np.repeat(pdf[label].to_numpy(), n_trees),
-                    "margin": m.reshape(-1),
-                }
-            )
-
-    schema = f"round int, {key} long, {label} long, margin double"
-    return assembled.mapInPandas(per_batch, schema)
-
-
-def auc_by_round(model: PipelineModel, ensemble, valid: DataFrame, features: list[str]) -> list[tuple[int, float]]:
-    """Validation ROC area of the first r trees for every round r (one row per round)."""
-    from riskframe.operators.metrics import roc_auc, threshold_table
-
-    scores = round_scores(model, ensemble, valid, features)
-    table = threshold_table(scores, model="round", label="target", prob="margin", buckets=16)
-    return sorted((int(r["model"]), r["auc_roc"]) for r in roc_auc(table).collect())
-
-
-def stop_round(aucs: list[tuple[int, float]], patience: int) -> tuple[int, int | None]:
-    """(best round, stop round): the first round ``patience`` rounds past the best so far."""
-    best_round, best = 0, -math.inf
-    for r, auc in aucs:
-        value = -math.inf if auc is None else auc
-        if value > best:
-            best_round, best = r, value
-        if r - best_round >= patience:
-            return best_round, r
-    return best_round, None
-
-
-def boost_with_early_stopping(train: DataFrame, valid: DataFrame, features: list[str], params: dict,
-                              max_rounds: int = 900, patience: int = 50, first_chunk: int = 100,
-                              label: str = "target"):
-    """Boost until ``patience`` rounds pass without a better validation ROC area.
-
-    Spark's booster cannot resume a fit, so a first fit of ``first_chunk``
-    rounds is tried and, when the stopping round is not inside it, the fit
-    is redone with twice the rounds, up to the whole budget (the per-round table is always taken
-    from the final fit, so it is consistent with the returned model). Returns the per-round table
-    (round, val_auc, kept) up to the stopping round, and the model cut at the
-    best round.
-    """
-    from riskframe.operators.trees import extract
-
-    budget = min(first_chunk, max_rounds)
-    while True:
-        model = boosted_pipeline(features, label, **{**params, "maxIter": budget}).fit(train)
-        aucs = auc_by_round(model, extract(model.stages[-1], len(features)), valid, features)
-        best, stop = stop_round(aucs, patience)
-        if stop is not None or budget >= max_rounds:
-            break
-        budget = min(2 * budget, max_rounds)
-    last = stop if stop is not None else budget
-    rows = [(r, auc, r == best) for r, auc in aucs if r <= last]
-    session = train.sparkSession
-    table = session.createDataFrame(rows, "round int, val_auc double, kept boolean")
-    kept = model if best == budget else truncate(model, best)
-    return table, kept
-
-
-def truncate(model: PipelineModel, n_trees: int) -> PipelineModel:
-    """The pipeline with its boosted classifier cut to the first ``n_trees`` trees."""
-    from pyspark.ml.classification import GBTClassificationModel
-
-    gbt = model.stages[-1]
-    jvm = gbt._java_obj
-    sc = SparkSession.getActiveSession().sparkContext
-    trees = jvm.trees()
-    weights = jvm.treeWeights()
-    cls = sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
-    kept_trees = sc._gateway.new_array(cls, n_trees)
-    kept_weights = sc._gateway.new_array(sc._jvm.double, n_trees)
-    for i in range(n_trees):
-        kept_trees[i] = trees[i]
-        kept_weights[i] = weights[i]
-    java_model = sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        jvm.uid(), kept_trees, kept_weights, jvm.numFeatures(), jvm.numClasses()
-    )
-    cut = GBTClassificationModel(java_model)
-    cut._transfer_params_from_java()
-    return PipelineModel([*model.stages[:-1], cut])

@@ -1,14 +1,13 @@
-"""Fitted tree ensembles as arrays: margins per round and exact Shapley values.
+"""Fitted tree ensembles as arrays: log-odds and exact Shapley values.
 
-A fitted Spark ML gradient-boosted model is read once into flat arrays per
-tree (split feature, threshold, children, leaf value, training cover, gain).
-The arrays are small (bounded by trees x nodes) and are shipped to the
-executors, where :func:`round_margins` and :func:`tree_shap` work on Arrow
-batches of rows with numpy. Nothing here gathers rows on the driver.
+A boosted model is held as flat arrays per tree (split feature, threshold,
+side of missing values, children, leaf value, training cover, gain). The
+arrays are small (bounded by trees x nodes) and are shipped to the executors,
+where :func:`tree_outputs` and :func:`tree_shap` work on Arrow batches of
+rows with numpy. Nothing here gathers rows on the driver.
 
-Spark's boosted classifier adds ``weight_t * tree_t(x)`` over trees to a
-margin m and reports ``P(default) = 1 / (1 + exp(-2 m))``, so the log-odds
-are ``2 m``; Shapley values are reported in log-odds.
+The trees' outputs add up, from a common start, to the log-odds of default;
+Shapley values are reported in log-odds.
 
 Shapley values follow the path-dependent tree algorithm of Lundberg et al.
 (2018): for one leaf reached through the distinct features D of its path,
@@ -40,110 +39,61 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class Tree:
     feature: np.ndarray  # split feature per node, -1 at leaves
     threshold: np.ndarray  # go left when x <= threshold
+    missing_left: np.ndarray  # whether a missing value goes left
     left: np.ndarray
     right: np.ndarray
-    value: np.ndarray  # leaf prediction (internal nodes: their prediction)
+    value: np.ndarray  # leaf prediction (internal nodes: what they would predict)
     cover: np.ndarray  # training rows reaching the node
-    gain: np.ndarray  # impurity decrease times cover, 0 at leaves
+    gain: np.ndarray  # of the split, 0 at leaves
     paths: list = field(default_factory=list, repr=False)
 
 
+_FIELDS = {"feature": np.int64, "threshold": np.float64, "missing_left": bool, "left": np.int64, "right": np.int64,
+           "value": np.float64, "cover": np.float64, "gain": np.float64}
+
+
 @dataclass
 class Ensemble:
     trees: list[Tree]
-    weights: np.ndarray
     n_features: int
+    start: float  # log-odds before the first tree
 
     def to_dict(self) -> dict:
-        return {
-            "weights": self.weights.tolist(),
-            "n_features": self.n_features,
-            "trees": [
-                {k: getattr(t, k).tolist() for k in ("feature", "threshold", "left", "right", "value", "cover", "gain")}
-                for t in self.trees
-            ],
-        }
+        trees = [{name: getattr(t, name).tolist() for name in _FIELDS} for t in self.trees]
+        return {"start": self.start, "n_features": self.n_features, "trees": trees}
 
     @classmethod
     def from_dict(cls, d: dict) -> Ensemble:
-        trees = [
-            Tree(
-                np.asarray(t["feature"], dtype=np.int64),
-                np.asarray(t["threshold"], dtype=np.float64),
-                np.asarray(t["left"], dtype=np.int64),
-                np.asarray(t["right"], dtype=np.int64),
-                np.asarray(t["value"], dtype=np.float64),
-                np.asarray(t["cover"], dtype=np.float64),
-                np.asarray(t["gain"], dtype=np.float64),
-            )
-            for t in d["trees"]
-        ]
-        return cls(trees, np.asarray(d["weights"], dtype=np.float64), int(d["n_features"]))
-
-
-def extract(gbt_model, n_features: int) -> Ensemble:
-    """Read a fitted ``GBTClassificationModel`` (or regression model) into arrays."""
-    trees = []
-    for tree in gbt_model.trees:
-        feature, threshold, left, right, value, cover, gain = [], [], [], [], [], [], []
-        stack = [(tree._java_obj.rootNode(), -1, False)]
-        while stack:
-            node, parent, is_right = stack.pop()
-            idx = len(feature)
-            if parent >= 0:
-                (right if is_right else left)[parent] = idx
-            n = float(node.impurityStats().count())
-            value.append(float(node.prediction()))
-            cover.append(n)
-            left.append(-1)
-            right.append(-1)
-            if node.getClass().getSimpleName() == "InternalNode":
-                split = node.split()
-                feature.append(int(split.featureIndex()))
-                threshold.append(float(split.threshold()))
-                gain.append(max(float(node.gain()), 0.0) * n)
-                stack.append((node.rightChild(), idx, True))
-                stack.append((node.leftChild(), idx, False))
-            else:
-                feature.append(-1)
-                threshold.append(0.0)
-                gain.append(0.0)
-        trees.append(
-            Tree(
-                np.asarray(feature, dtype=np.int64),
-                np.asarray(threshold),
-                np.asarray(left, dtype=np.int64),
-                np.asarray(right, dtype=np.int64),
-                np.asarray(value),
-                np.asarray(cover),
-                np.asarray(gain),
-            )
-        )
-    return Ensemble(trees, np.asarray(gbt_model.treeWeights, dtype=np.float64), n_features)
+        trees = [Tree(**{name: np.asarray(t[name], dtype=kind) for name, kind in _FIELDS.items()}) for t in d["trees"]]
+        return cls(trees, int(d["n_features"]), float(d["start"]))
+
+
+def _goes_left(x: np.ndarray, threshold, missing_left) -> np.ndarray:
+    return np.where(np.isnan(x), missing_left, x <= threshold)
 
 
 def tree_outputs(ens: Ensemble, X: np.ndarray) -> np.ndarray:
-    """``weight_t * tree_t(x)`` for every row and tree, shape (rows, trees)."""
+    """The output of every tree for every row, shape (rows, trees); missing values are NaN."""
     out = np.empty((X.shape[0], len(ens.trees)))
-    rows = np.arange(X.shape[0])
-    for t, (tree, w) in enumerate(zip(ens.trees, ens.weights)):
+    for t, tree in enumerate(ens.trees):
         node = np.zeros(X.shape[0], dtype=np.int64)
         while True:
-            f = tree.feature[node]
-            inner = f >= 0
-            if not inner.any():
+            on = np.flatnonzero(tree.feature[node] >= 0)
+            if not len(on):
                 break
-            x = X[rows, np.where(inner, f, 0)]
-            go_left = x <= tree.threshold[node]
-            nxt = np.where(go_left, tree.left[node], tree.right[node])
-            node = np.where(inner, nxt, node)
-        out[:, t] = w * tree.value[node]
+            at = node[on]
+            left = _goes_left(X[on, tree.feature[at]], tree.threshold[at], tree.missing_left[at])
+            node[on] = np.where(left, tree.left[at], tree.right[at])
+        out[:, t] = tree.value[node]
     return out
 
 
-def round_margins(ens: Ensemble, X: np.ndarray) -> np.ndarray:
-    """Margin after each boosting round, shape (rows, trees)."""
-    return np.cumsum(tree_outputs(ens, X), axis=1)
+def log_odds(ens: Ensemble, X: np.ndarray) -> np.ndarray:
+    """Log-odds of default, added up tree by tree as in training."""
+    total = np.full(X.shape[0], ens.start)
+    for column in tree_outputs(ens, X).T:
+        total = total + column
+    return total
 
 
 def _leaf_paths(tree: Tree) -> list:
@@ -157,38 +107,38 @@ def _leaf_paths(tree: Tree) -> list:
         f = tree.feature[node]
         if f < 0:
             feats: dict[int, list] = {}
-            for feat, thr, went_left, share in steps:
+            for feat, thr, missing_left, went_left, share in steps:
                 entry = feats.setdefault(feat, [[], 1.0])
-                entry[0].append((thr, went_left))
+                entry[0].append((thr, missing_left, went_left))
                 entry[1] *= share
             paths.append((tree.value[node], [(k, v[0], v[1]) for k, v in feats.items()]))
             continue
         total = tree.cover[node]
         for child, went_left in ((tree.left[node], True), (tree.right[node], False)):
             share = tree.cover[child] / total if total > 0 else 0.0
-            stack.append((child, steps + [(f, tree.threshold[node], went_left, share)]))
+            stack.append((child, steps + [(f, tree.threshold[node], tree.missing_left[node], went_left, share)]))
     tree.paths = paths
     return paths
 
 
 def expected_margin(ens: Ensemble) -> float:
-    """Cover-weighted mean margin over the training rows: the Shapley base value."""
-    base = 0.0
-    for tree, w in zip(ens.trees, ens.weights):
+    """Cover-weighted mean log-odds over the training rows: the Shapley base value."""
+    base = ens.start
+    for tree in ens.trees:
         leaves = tree.feature < 0
-        base += w * float(np.sum(tree.value[leaves] * tree.cover[leaves]) / tree.cover[0])
+        base += float(np.sum(tree.value[leaves] * tree.cover[leaves]) / max(tree.cover[0], 1.0))
     return base
 
 
 def tree_shap(ens: Ensemble, X: np.ndarray) -> np.ndarray:
-    """Exact path-dependent Shapley values of the margin, shape (rows, features).
+    """Exact path-dependent Shapley values of the log-odds, shape (rows, features).
 
     A leaf's share depends only on which of its path's features a row
     satisfies, so it is computed once per combination that occurs.
     """
     n = X.shape[0]
     phi = np.zeros((n, ens.n_features))
-    for tree, w in zip(ens.trees, ens.weights):
+    for tree in ens.trees:
         for value, feats in _leaf_paths(tree):
             d = len(feats)
             if d == 0:
@@ -198,8 +148,8 @@ def tree_shap(ens: Ensemble, X: np.ndarray) -> np.ndarray:
             for j, (feat, splits, _) in enumerate(feats):
                 x = X[:, feat]
                 ok = np.ones(n, dtype=bool)
-                for thr, went_left in splits:
-                    ok &= (x <= thr) if went_left else (x > thr)
+                for thr, missing_left, went_left in splits:
+                    ok &= _goes_left(x, thr, missing_left) == went_left
                 code |= ok.astype(np.int64) << j
             seen, row_code = np.unique(code, return_inverse=True)
             o = ((seen[:, None] >> np.arange(d)) & 1).astype(np.float64)
@@ -215,5 +165,5 @@ def tree_shap(ens: Ensemble, X: np.ndarray) -> np.ndarray:
                     shifted[:, 1 : deg + 2] = poly[:, : deg + 1] * o[:, j : j + 1]
                     poly = poly * z[j] + shifted
                     deg += 1
-                phi[:, feats[i][0]] += (w * value * (o[:, i] - z[i]) * (poly @ coef_w))[row_code]
+                phi[:, feats[i][0]] += (value * (o[:, i] - z[i]) * (poly @ coef_w))[row_code]
     return phi

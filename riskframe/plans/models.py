@@ -10,13 +10,14 @@ input root, so a later scoring job finds the model trained on that input.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import metrics as M
 from riskframe.operators import models as ML
-from riskframe.operators import trees as T
+from riskframe.operators.boosting import Settings
 from riskframe.operators.rollups import KEY, LABEL
 from riskframe.plans.data import store_for, wide_table
 from riskframe.plans.features import checkpointed, feature_columns, split_features, stored_wide
@@ -54,24 +55,14 @@ def fit_logistic(train: DataFrame, feats: list[str]):
     return ML.logistic_pipeline(feats, LABEL, n_weight=n_weight).fit(weighted)
 
 
-DEPTHWISE = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "seed": 42}
-# Spark's trees grow level by level; depth 5 keeps a tree within 32 leaves and
-# every leaf holds at least 20 training rows.
-LEAFWISE = {"maxIter": 100, "maxDepth": 5, "minInstancesPerNode": 20, "stepSize": 0.1, "seed": 42}
-
-
-def fit_boosted(train: DataFrame, feats: list[str], params: dict):
-    return ML.boosted_pipeline(feats, LABEL, **params).fit(train)
+DEPTHWISE = Settings(rounds=100, depth=6, rate=0.1, seed=42)
+LEAFWISE = Settings(rounds=100, depth=6, leaves=31, min_rows=20, min_weight=1e-3, l2=0.0, rate=0.1, seed=42)
 
 
 def validation_scores(model, valid: DataFrame, threshold: float) -> DataFrame:
     return ML.score(model, valid, [KEY, LABEL], threshold)
 
 
-def _ensemble(model, feats: list[str]) -> T.Ensemble:
-    return T.extract(model.stages[-1], len(feats))
-
-
 # -- single models ------------------------------------------------------------------
 
 
@@ -83,33 +74,33 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
 def train_boosted_depthwise(spark: SparkSession, root: str) -> DataFrame:
     """Depth-wise booster scored on validation; its gain per feature is stored beside."""
     train, valid, feats, _ = model_inputs(spark, root)
-    model = fit_boosted(train, feats, DEPTHWISE)
-    store_for(spark, root).write("feature_gain_depthwise", ML.split_gain_table(spark, _ensemble(model, feats), feats))
+    model = ML.fit_boosted(train, feats, DEPTHWISE)
+    store_for(spark, root).write("feature_gain_depthwise", ML.split_gain_table(spark, model.stages[-1].ensemble, feats))
     return validation_scores(model, valid, 0.15)
 
 
 def train_boosted_leafwise(spark: SparkSession, root: str) -> DataFrame:
     train, valid, feats, _ = model_inputs(spark, root)
-    return validation_scores(fit_boosted(train, feats, LEAFWISE), valid, 0.15)
+    return validation_scores(ML.fit_boosted(train, feats, LEAFWISE), valid, 0.15)
 
 
 def batch_score(spark: SparkSession, root: str) -> DataFrame:
     """Leaf-wise model probabilities for every wide-table row, training and validation."""
     train, valid, feats, _ = model_inputs(spark, root)
-    model = fit_boosted(train, feats, LEAFWISE)
+    model = ML.fit_boosted(train, feats, LEAFWISE)
     return ML.score(model, train.unionByName(valid), [KEY])
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     train, _, feats, _ = model_inputs(spark, root)
-    model = fit_boosted(train, feats, LEAFWISE)
-    return ML.top_features(ML.split_gain_table(spark, _ensemble(model, feats), feats), 30)
+    model = ML.fit_boosted(train, feats, LEAFWISE)
+    return ML.top_features(ML.split_gain_table(spark, model.stages[-1].ensemble, feats), 30)
 
 
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     """Scores before saving and after reloading (in a new session) for every validation row."""
     train, valid, feats, pipe = model_inputs(spark, root)
-    model = fit_boosted(train, feats, LEAFWISE)
+    model = ML.fit_boosted(train, feats, LEAFWISE)
     before = ML.score(model, valid, [KEY]).withColumnRenamed("probability", "probability_before")
     store = model_store(spark, root)
     store.save("leafwise_baseline", model, feats, pipe)
@@ -123,7 +114,7 @@ def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
 
 def early_stopping(spark: SparkSession, root: str) -> DataFrame:
     train, valid, feats, _ = model_inputs(spark, root)
-    rounds, _ = ML.boost_with_early_stopping(train, valid, feats, DEPTHWISE, max_rounds=900, patience=50)
+    rounds, _ = ML.boost_with_early_stopping(train, valid, feats, replace(DEPTHWISE, rounds=900), patience=50)
     return rounds
 
 
@@ -141,8 +132,8 @@ def train_compare_models(spark: SparkSession, root: str) -> DataFrame:
     store = model_store(spark, root)
     fitted = {
         "logistic": fit_logistic(train, feats),
-        "boosted_depthwise": fit_boosted(train, feats, DEPTHWISE),
-        "boosted_leafwise": fit_boosted(train, feats, LEAFWISE),
+        "boosted_depthwise": ML.fit_boosted(train, feats, DEPTHWISE),
+        "boosted_leafwise": ML.fit_boosted(train, feats, LEAFWISE),
     }
     scored = None
     for name, model in fitted.items():
@@ -157,7 +148,7 @@ def chosen_model(spark: SparkSession, root: str):
     store = model_store(spark, root)
     if not store.exists(CHOSEN):
         train, _, feats, pipe = model_inputs(spark, root)
-        store.save(CHOSEN, fit_boosted(train, feats, LEAFWISE), feats, pipe, {"name": "leafwise_baseline"})
+        store.save(CHOSEN, ML.fit_boosted(train, feats, LEAFWISE), feats, pipe, {"name": "leafwise_baseline"})
     return store.load(CHOSEN)
 
 

@@ -1,4 +1,4 @@
-"""Tree arrays, margins and Shapley values against Spark's predictions and brute force."""
+"""Shapley values of boosted trees against brute force and against the model's probabilities."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from riskframe.operators import explain as X
 from riskframe.operators import models as ML
 from riskframe.operators import trees as T
+from riskframe.operators.boosting import Settings
 
 
 @pytest.fixture(scope="module")
@@ -24,8 +25,8 @@ def fitted(spark):
         rows.append((i, y, float(a), float(b), None if i % 17 == 0 else float(c)))
     df = spark.createDataFrame(rows, "sk_id_curr long, target long, a double, b double, c double")
     feats = ["a", "b", "c"]
-    model = ML.boosted_pipeline(feats, maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(df)
-    return df, feats, model, T.extract(model.stages[-1], 3)
+    model = ML.fit_boosted(df, feats, Settings(rounds=8, depth=3, rate=0.3))
+    return df, feats, model, model.stages[-1].ensemble
 
 
 def _conditional(tree, x, subset):
@@ -35,23 +36,15 @@ def _conditional(tree, x, subset):
             return tree.value[node]
         left, right = tree.left[node], tree.right[node]
         if f in subset:
-            return walk(left if x[f] <= tree.threshold[node] else right)
+            return walk(left if (tree.missing_left[node] if math.isnan(x[f]) else x[f] <= tree.threshold[node]) else right)
         return (tree.cover[left] * walk(left) + tree.cover[right] * walk(right)) / tree.cover[node]
 
     return walk(0)
 
 
-def test_margins_match_spark_probabilities(spark, fitted):
-    df, feats, model, ens = fitted
-    seen = model.stages[0].transform(df).select(*feats).toPandas().to_numpy()
-    p = np.array([r[0] for r in model.transform(df).select(vector_to_array("probability")[1]).collect()])
-    m = T.round_margins(ens, seen)[:, -1]
-    assert np.allclose(1 / (1 + np.exp(-2 * m)), p, atol=1e-12)
-
-
 def test_shap_equals_brute_force_shapley(fitted):
     _, feats, _, ens = fitted
-    x = np.array([[0.3, 2.0, 0.7], [-1.2, 0.0, 0.1]])
+    x = np.array([[0.3, 2.0, 0.7], [-1.2, 0.0, 0.1], [0.5, 1.0, np.nan]])
     phi = T.tree_shap(ens, x)
     n = len(feats)
     for r in range(len(x)):
@@ -61,32 +54,17 @@ def test_shap_equals_brute_force_shapley(fitted):
             for k in range(n):
                 for s in itertools.combinations(others, k):
                     w = math.factorial(k) * math.factorial(n - k - 1) / math.factorial(n)
-                    for tree, tw in zip(ens.trees, ens.weights):
-                        total += w * tw * (_conditional(tree, x[r], set(s) | {i}) - _conditional(tree, x[r], set(s)))
+                    for tree in ens.trees:
+                        total += w * (_conditional(tree, x[r], set(s) | {i}) - _conditional(tree, x[r], set(s)))
             assert phi[r, i] == pytest.approx(total, abs=1e-10)
 
 
 def test_shap_rows_add_up_to_log_odds(spark, fitted):
     df, feats, model, ens = fitted
-    shap = X.shap_values(ens, df, feats, model.stages[0])
+    shap = X.shap_values(ens, df, feats)
     sums = {r[0]: r[1] + r[2] for r in shap.groupBy("sk_id_curr").agg({"shap": "sum", "base_value": "first"}).collect()}
     probs = model.transform(df).select("sk_id_curr", vector_to_array("probability")[1].alias("p")).collect()
     for key, p in probs:
         assert sums[key] == pytest.approx(math.log(p / (1 - p)), abs=1e-9)
     nulls = shap.where("feature = 'c' AND value IS NULL").count()
     assert nulls == len([i for i in range(300) if i % 17 == 0])
-
-
-def test_truncated_model_scores_like_its_first_trees(spark, fitted):
-    df, feats, model, ens = fitted
-    cut = ML.truncate(model, 3)
-    seen = model.stages[0].transform(df).select(*feats).toPandas().to_numpy()
-    p = np.array([r[0] for r in cut.transform(df).select(vector_to_array("probability")[1]).collect()])
-    m = T.round_margins(ens, seen)[:, 2]
-    assert np.allclose(1 / (1 + np.exp(-2 * m)), p, atol=1e-12)
-
-
-def test_stop_round():
-    aucs = [(1, 0.5), (2, 0.7), (3, 0.6), (4, 0.7), (5, 0.65)]
-    assert ML.stop_round(aucs, 2) == (2, 4)
-    assert ML.stop_round(aucs, 10) == (2, None)
