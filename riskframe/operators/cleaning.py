@@ -173,9 +173,7 @@ class LevelIndicators(Estimator, _Stage):
     NULL becomes ``fill``; levels are the distinct texts (exact) in code-point
     order. Indicator columns are named ``<prefix>_NN`` by position among the
     kept levels, and the fitted model records the level of each column. With
-    ``levels`` given, fitting learns nothing and uses them as they are. More
-    than ``max_levels`` distinct texts fail the fit rather than build an
-    unbounded schema.
+    ``levels`` given, fitting learns nothing and uses them as they are.
     """
 
     def __init__(
@@ -196,8 +194,7 @@ class LevelIndicators(Estimator, _Stage):
             texts = df.select(F.coalesce(F.col(cfg["col"]), F.lit(cfg["fill"])).alias("level")).distinct()
             levels = sorted((r["level"] for r in texts.collect()), key=lambda s: [ord(ch) for ch in s])
         kept = levels[1:]
-        width = max(2, len(str(len(kept))))
-        columns = [(f"{cfg['prefix']}_{i + 1:0{width}d}", level) for i, level in enumerate(kept)]
+        columns = [(f"{cfg['prefix']}_{i:02d}", level) for i, level in enumerate(kept, 1)]
         return self._model(LevelIndicatorsModel, {"levels": levels, "columns": columns})
 
 

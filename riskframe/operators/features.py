@@ -9,6 +9,9 @@ Catalyst collapses into one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,12 +163,33 @@ def cardinality_roles(df: DataFrame, cols: list[str], max_discrete: int = 3) ->
     )
 
 
+def discrete_columns(df: DataFrame, cols: list[str], max_discrete: int = 3) -> set[str]:
+    """Columns with at most ``max_discrete`` distinct non-NULL values, as :func:`cardinality_roles` finds them.
+
+    A task reports no more than ``max_discrete + 1`` values of a column, which is enough to tell, so next to nothing
+    is shuffled.
+    """
+    def few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: list[set] = [set() for _ in cols]
+        for batch in batches:
+            for values, column in zip(seen, batch.columns):
+                if len(values) <= max_discrete:
+                    values.update(column.drop_null().unique()[: 2 * max_discrete + 2].to_pylist())
+        rows = [(k, value) for k, values in enumerate(seen) for value in sorted(values)[: max_discrete + 1]]
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int32()), pa.array([v for _, v in rows], pa.float64())], names=["item", "value"])
+
+    found = df.select(*[(F.col(c).cast("double") + 0.0).alias(f"c{k}") for k, c in enumerate(cols)]).mapInArrow(few, "item int, value double")
+    many = found.distinct().groupBy("item").count().where(F.col("count") > max_discrete)
+    return set(cols) - {cols[row["item"]] for row in many.collect()}
+
+
 class ContinuousStandardizer(Estimator, _Stage):
     """Median-fills and z-scores continuous columns; discrete columns pass through.
 
-    Roles come from exact distinct counts on the fitting rows. Mean and
+    Roles come from the distinct values on the fitting rows. Mean and
     population deviation are taken after filling; a zero deviation divides by
-    1. With ``fill_discrete`` the discrete columns' NULLs become their median.
+    1. With ``fill_discrete`` the discrete columns' NULLs become their median,
+    or 0 in a column without values.
     """
 
     def __init__(self, cols: list[str] | None = None, max_discrete: int = 3, fill_discrete: bool = False,
@@ -179,11 +203,13 @@ class ContinuousStandardizer(Estimator, _Stage):
     def _fit(self, df: DataFrame) -> "ContinuousStandardizerModel":
         cfg = self.cfg
         cols = cfg["cols"]
-        roles = {r["column_name"]: r["role"] for r in cardinality_roles(df, cols, cfg["max_discrete"]).collect()}
+        few = discrete_columns(df, cols, cfg["max_discrete"]) if cols else set()
+        roles = {c: "discrete" if c in few else "continuous" for c in cols}
         continuous = [c for c in cols if roles[c] == "continuous"]
         discrete = [c for c in cols if roles[c] == "discrete"]
         to_fill = continuous + (discrete if cfg["fill_discrete"] else [])
-        medians = {c: (v[0] if v else None) for c, v in quantiles(df, to_fill, [0.5], cfg["relative_error"]).items()}
+        empty = 0.0 if cfg["fill_discrete"] else None
+        medians = {c: (v[0] if v else empty) for c, v in quantiles(df, to_fill, [0.5], cfg["relative_error"]).items()}
         scale = {}
         if continuous:
             filled = [F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double")).alias(c) for c in continuous]

@@ -1,6 +1,6 @@
 """Reading raw tables with their declared schemas.
 
-A raw table is a Parquet file or folder, or a headed CSV file, named after the
+A raw table is a Parquet file or folder, or headed CSV files, named after the
 table. Files are looked up through the Hadoop file system of the session, so
 the same code reads local folders and cluster storage alike.
 
@@ -14,9 +14,11 @@ the same code reads local folders and cluster storage alike.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -113,32 +115,87 @@ def conform(df: DataFrame, schema: StructType, source: str = "table") -> DataFra
     return df.select(*cols, *extras)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files in ``path`` (a file or a folder) by the column names in their first line."""
+    fs, jpath = _fs(spark, path)
+    found: dict[tuple[str, ...], list[str]] = {}
+    for status in fs.listStatus(jpath):
+        file = status.getPath()
+        if status.isDirectory() or file.getName().startswith(("_", ".")) or not status.getLen():
+            continue
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+        try:
+            names = next(csv.reader([reader.readLine().removeprefix("\ufeff")]))
+        finally:
+            reader.close()
+        found.setdefault(tuple(names), []).append(file.toString())
+    if not found:
+        raise FileNotFoundError(f"no CSV file with a header in {path}")
+    return found
+
+
+def _typed(text: Column, kind: DataType, name: str) -> Column:
+    """``text`` as ``kind``; a value that doesn't fit ends the job with an error naming the column."""
+    value = text.try_cast(kind)
+    problem = F.concat(F.lit(f"column '{name}': '"), text, F.lit(f"' is not a {kind.simpleString()}"))
+    return F.when(value.isNotNull() | text.isNull(), value).otherwise(F.raise_error(problem).cast(kind))
+
+
+def _fitting_types(df: DataFrame, names: list[str]) -> dict[str, str]:
+    """The first of bigint, double, boolean, date and timestamp that all values of a text column fit without loss, or string."""
+    kinds = ("bigint", "double", "boolean", "date", "timestamp")
+    fits = []
+    for k, name in enumerate(names):
+        text = F.col(f"`{name}`")
+        for kind in kinds:
+            fit = text.try_cast(kind).isNotNull()
+            if kind == "double":
+                fit &= F.length(F.regexp_replace(text, "[^0-9]", "")) <= 15
+            fits.append(F.bool_and(fit | text.isNull()).alias(f"{kind}_{k}"))
+        fits.append(F.count(text).alias(f"n_{k}"))
+    row = df.agg(*fits).first()
+    return {name: next((kind for kind in kinds if row[f"n_{k}"] and row[f"{kind}_{k}"]), "string") for k, name in enumerate(names)}
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Headed CSV files with the columns of ``schema``, matched by name whatever their case and position in each file.
+
+    An empty field is NULL and ``""`` the empty text; text stays as written. A value that doesn't fit its declared type is
+    an error that names the column. Other columns come last, each with a type that fits all its values. Text with line
+    breaks keeps Spark from splitting a file; where there is none, ``multi_line=False`` reads large files in parallel.
+    """
     declared = {f.name.lower(): f for f in schema.fields}
-    fields = []
-    for col_name in header:
-        known = declared.get(col_name.lower())
-        fields.append(StructField(col_name, known.dataType if known else StringType(), True))
-    df = (
-        spark.read.schema(StructType(fields))
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .option("positiveInf", "inf")
-        .option("negativeInf", "-inf")
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
-    return conform(df, schema, path)
+    parts, extras = [], []
+    for header, files in _headers(spark, path).items():
+        position = {name.lower(): k for k, name in enumerate(header)}
+        missing = [name for name in declared if name not in position]
+        if missing:
+            raise SchemaMismatchError(f"{files[0]}: declared column '{missing[0]}' is missing")
+        rows = (
+            spark.read.schema(StructType([StructField(f"c{k}", StringType()) for k in range(len(header))]))
+            .option("header", True)
+            .option("mode", "FAILFAST")
+            .option("multiLine", multi_line)
+            .option("escape", '"')
+            .option("nullValue", "\u0000")  # keeps the empty text apart from an empty field
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(files)
+        )
+        typed = [_typed(F.col(f"c{position[f.name.lower()]}"), f.dataType, f.name).alias(f.name) for f in schema.fields]
+        others = [name for name in header if name.lower() not in declared]
+        extras += [name for name in others if name not in extras]
+        parts.append(rows.select(*typed, *[F.col(f"c{header.index(name)}").alias(name) for name in others]))
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    kinds = _fitting_types(df, extras) if extras else {}
+    return df.select(*schema.names, *[F.col(f"`{name}`").cast(kinds[name]).alias(name) for name in extras])
 
 
 def read_raw_table(spark: SparkSession, path: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one raw table file (Parquet or CSV) with the declared schema of ``name``."""
     schema = schema or RAW_SCHEMAS[name]
     if path.lower().endswith(".csv"):
-        return _read_csv(spark, path, schema)
+        return read_csv_table(spark, path, schema)
     return conform(spark.read.parquet(path), schema, path)
 
 

@@ -7,7 +7,9 @@ import tempfile
 import pytest
 from frames import rows_of
 
-from riskframe.sources.raw import SourceNotFoundError, read_raw_table, read_source
+from pyspark.sql.types import StructType
+
+from riskframe.sources.raw import SourceNotFoundError, read_csv_table, read_raw_table, read_source
 from riskframe.sources.tables import TableStore, read_csv, write_csv
 
 
@@ -39,6 +41,24 @@ def test_csv_source_reads_declared_types_and_keeps_status_text(spark):
     assert "extra" in [c.lower() for c in df.columns]
 
 
+def test_csv_files_are_matched_by_name_and_keep_text_as_written(spark, tmp_path):
+    # Made-up files for the test: columns in another order and case, awkward texts, unlisted columns.
+    (tmp_path / "1.csv").write_text('ID,Job,AMOUNT,Code,Long\n1,"",0.30000000000000004,007,12345678901234567\n2,,,8,\n3," NA ",1e-300,9,1\n')
+    (tmp_path / "2.csv").write_text('job,EXTRA,amount,id\n"two\nlines, ""quoted""",2024-01-31,5,9007199254740993\n0012,,-0.5,4\n')
+    (tmp_path / "_SUCCESS").write_text("")
+    df = read_csv_table(spark, str(tmp_path), StructType.fromDDL("id long, job string, amount double"))
+    assert [(n, t) for n, t in df.dtypes[:3]] == [("id", "bigint"), ("job", "string"), ("amount", "double")]
+    assert dict(df.dtypes[3:]) == {"Code": "bigint", "Long": "bigint", "EXTRA": "date"}
+    got = {r.id: (r.job, r.amount) for r in df.collect()}
+    assert got == {1: ("", 0.1 + 0.2), 2: (None, None), 3: (" NA ", 1e-300), 9007199254740993: ('two\nlines, "quoted"', 5.0), 4: ("0012", -0.5)}
+
+
+def test_csv_value_of_another_type_fails_naming_the_column(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("id,amount\n1,2.5\nx7,1\n")
+    with pytest.raises(Exception, match="column 'id': 'x7' is not a bigint"):
+        read_csv_table(spark, str(tmp_path), StructType.fromDDL("id long, amount double")).collect()
+
+
 def test_source_fallback_fails_naming_both_locations(spark):
     a, b = tempfile.mkdtemp(), tempfile.mkdtemp()
     with pytest.raises(SourceNotFoundError) as err:
