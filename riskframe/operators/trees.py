@@ -130,40 +130,61 @@ def expected_margin(ens: Ensemble) -> float:
     return base
 
 
+def _satisfied(X: np.ndarray, feats: list) -> tuple[np.ndarray, np.ndarray]:
+    """The combinations of satisfied path features that occur (0/1 per feature), and each row's combination."""
+    code = np.zeros(X.shape[0], dtype=np.int64)
+    for j, (feat, splits, _) in enumerate(feats):
+        ok = np.ones(X.shape[0], dtype=bool)
+        for thr, missing_left, went_left in splits:
+            ok &= _goes_left(X[:, feat], thr, missing_left) == went_left
+        code |= ok.astype(np.int64) << j
+    seen, row_code = np.unique(code, return_inverse=True)
+    return ((seen[:, None] >> np.arange(len(feats))) & 1).astype(np.float64), row_code
+
+
+def _others(o: np.ndarray, z: np.ndarray, left_out: tuple[int, ...]) -> np.ndarray:
+    """Weighted sum over the sizes k of subsets of the other features: [t^k] prod (z_j + o_j t) times k! (m-k)! / (m+1)!."""
+    rest = [j for j in range(len(z)) if j not in left_out]
+    m = len(rest)
+    poly = np.zeros((len(o), m + 1))
+    poly[:, 0] = 1.0
+    for deg, j in enumerate(rest):
+        shifted = np.zeros_like(poly)
+        shifted[:, 1 : deg + 2] = poly[:, : deg + 1] * o[:, j : j + 1]
+        poly = poly * z[j] + shifted
+    return poly @ np.array([factorial(k) * factorial(m - k) / factorial(m + 1) for k in range(m + 1)])
+
+
 def tree_shap(ens: Ensemble, X: np.ndarray) -> np.ndarray:
     """Exact path-dependent Shapley values of the log-odds, shape (rows, features).
 
     A leaf's share depends only on which of its path's features a row
     satisfies, so it is computed once per combination that occurs.
     """
-    n = X.shape[0]
-    phi = np.zeros((n, ens.n_features))
+    phi = np.zeros((X.shape[0], ens.n_features))
+    for tree in ens.trees:
+        for value, feats in _leaf_paths(tree):
+            z = np.array([share for _, _, share in feats])
+            o, row_code = _satisfied(X, feats)
+            for i, (feat, _, _) in enumerate(feats):
+                phi[:, feat] += (value * (o[:, i] - z[i]) * _others(o, z, (i,)))[row_code]
+    return phi
+
+
+def tree_interactions(ens: Ensemble, X: np.ndarray, feature: int) -> np.ndarray:
+    """Exact Shapley interaction values of ``feature`` with every other one, shape (rows, features).
+
+    Each is half of what the pair adds together beyond what both add alone, averaged over all subsets of the others.
+    """
+    phi = np.zeros((X.shape[0], ens.n_features))
     for tree in ens.trees:
         for value, feats in _leaf_paths(tree):
-            d = len(feats)
-            if d == 0:
+            names = [f for f, _, _ in feats]
+            if feature not in names or len(names) < 2:
                 continue
-            z = np.array([zf for _, _, zf in feats])
-            code = np.zeros(n, dtype=np.int64)
-            for j, (feat, splits, _) in enumerate(feats):
-                x = X[:, feat]
-                ok = np.ones(n, dtype=bool)
-                for thr, missing_left, went_left in splits:
-                    ok &= _goes_left(x, thr, missing_left) == went_left
-                code |= ok.astype(np.int64) << j
-            seen, row_code = np.unique(code, return_inverse=True)
-            o = ((seen[:, None] >> np.arange(d)) & 1).astype(np.float64)
-            coef_w = np.array([factorial(k) * factorial(d - 1 - k) / factorial(d) for k in range(d)])
-            for i in range(d):
-                poly = np.zeros((len(seen), d))
-                poly[:, 0] = 1.0
-                deg = 0
-                for j in range(d):
-                    if j == i:
-                        continue
-                    shifted = np.zeros_like(poly)
-                    shifted[:, 1 : deg + 2] = poly[:, : deg + 1] * o[:, j : j + 1]
-                    poly = poly * z[j] + shifted
-                    deg += 1
-                phi[:, feats[i][0]] += (value * (o[:, i] - z[i]) * (poly @ coef_w))[row_code]
+            i, z = names.index(feature), np.array([share for _, _, share in feats])
+            o, row_code = _satisfied(X, feats)
+            for j, other in enumerate(names):
+                if j != i:
+                    phi[:, other] += (value / 2 * (o[:, i] - z[i]) * (o[:, j] - z[j]) * _others(o, z, (i, j)))[row_code]
     return phi

@@ -13,6 +13,8 @@ from riskframe.operators import explain as X
 from riskframe.operators import models as ML
 from riskframe.operators import trees as T
 from riskframe.operators.boosting import Settings
+from riskframe.operators.cleaning import quantiles
+from riskframe.operators.profiling import lime_background
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +70,62 @@ def test_shap_rows_add_up_to_log_odds(spark, fitted):
         assert sums[key] == pytest.approx(math.log(p / (1 - p)), abs=1e-9)
     nulls = shap.where("feature = 'c' AND value IS NULL").count()
     assert nulls == len([i for i in range(300) if i % 17 == 0])
+
+
+def test_interactions_equal_brute_force(fitted):
+    _, _, _, ens = fitted
+    x = np.array([[0.3, 2.0, 0.7], [-1.2, 0.0, np.nan]])
+    value = lambda row, subset: sum(_conditional(tree, row, subset) for tree in ens.trees)
+    for i in range(3):
+        phi = T.tree_interactions(ens, x, i)
+        for j in {0, 1, 2} - {i}:
+            (other,) = {0, 1, 2} - {i, j}
+            for r, row in enumerate(x):
+                joint = [value(row, s | {i, j}) - value(row, s | {i}) - value(row, s | {j}) + value(row, s) for s in (set(), {other})]
+                assert phi[r, j] == pytest.approx(sum(joint) / 4, abs=1e-10)  # both subsets weigh alike with three features
+
+
+def test_views_of_shapley_values(fitted):
+    df, feats, _, ens = fitted
+    shap = X.shap_values(ens, df, feats).cache()
+    table = shap.toPandas()
+    means = table.assign(size=table["shap"].abs()).groupby("feature")["size"].mean().sort_values(ascending=False)
+    found = X.shap_importance(shap, 2).collect()
+    assert [(r["rank"], r.feature) for r in found] == [(1, means.index[0]), (2, means.index[1])]
+    assert [r.mean_abs_shap for r in found] == pytest.approx(means.iloc[:2].tolist())
+    for r in X.shap_summary(shap).collect():
+        part = table[table["feature"] == r.feature]
+        assert [r.p05, r.p25, r.p50, r.p75, r.p95] == pytest.approx(part["shap"].quantile([0.05, 0.25, 0.5, 0.75, 0.95]).tolist())
+        assert r.value_shap_corr == pytest.approx(part["value"].corr(part["shap"]), abs=1e-9)
+    values = df.toPandas().set_index("sk_id_curr")
+    strength = {f: np.abs(T.tree_interactions(ens, values[feats].to_numpy(float), feats.index(f))).sum(axis=0) for f in feats}
+    partners = X.interaction_partners(ens, df, feats, ["c", "a"])
+    assert partners == {f: feats[int(strength[f].argmax())] for f in ("c", "a")}
+    points = X.shap_dependence(shap, {**partners, "b": None}).toPandas()
+    assert len(points) == 3 * len(values) and points[points["feature"] == "b"]["interaction_value"].isna().all()
+    for f, partner in partners.items():
+        part = points[points["feature"] == f].set_index("sk_id_curr").sort_index()
+        assert np.allclose(part["value"], values[f], equal_nan=True) and np.allclose(part["interaction_value"], values[partner], equal_nan=True)
+
+
+def test_gain_per_feature(spark, fitted):
+    _, feats, _, ens = fitted
+    found = {r.feature: (r.gain, r.splits) for r in ML.top_features(ML.split_gain_table(spark, ens, feats)).collect()}
+    for k, name in enumerate(feats):
+        used = [(t.gain[n]) for t in ens.trees for n in range(len(t.feature)) if t.feature[n] == k]
+        assert found[name] == (pytest.approx(sum(used)), len(used))
+
+
+def test_local_surrogate_finds_what_matters(spark):
+    """One feature decides, another says nothing, and a third is missing for the explained applicant."""
+    rnd = np.random.default_rng(4)
+    rows = [(k, int(x > 0.6), float(x), float(rnd.random()), float(rnd.random())) for k, x in enumerate(rnd.random(400))]
+    df = spark.createDataFrame(rows, "sk_id_curr long, target long, a double, b double, c double")
+    feats = ["a", "b", "c"]
+    model = ML.fit_boosted(df, feats, Settings(rounds=20, depth=2))
+    one = spark.createDataFrame([(1, 0.95, 0.5, None)], "sk_id_curr long, a double, b double, c double")
+    bounds = quantiles(df, feats, [0.25, 0.5, 0.75])
+    found = sorted(X.lime_explanations(model.stages[-1].ensemble, one, feats, lime_background(df, feats), bounds).collect(), key=lambda r: r["rank"])
+    assert found[0].feature == "a" and found[0].condition == f"a > {bounds['a'][2]:g}" and found[0].weight > 5 * abs(found[1].weight)
+    assert {r.condition for r in found[1:]} > {"c is missing"} and found[0].score > 0.3
+    assert found[0].probability == pytest.approx(model.transform(one).select(vector_to_array("probability")[1]).first()[0])
