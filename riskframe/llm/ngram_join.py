@@ -9,7 +9,7 @@ described by its *consensus*: the n-grams that most of a few members have. Two m
 as both differ from the consensus, so one closest member links, without any comparison, to every member near enough. Only
 members left over look for partners with whom they share a deviation. Thousands of near copies therefore cost one link
 each, not one per pair. Nodes of different clusters meet through the rarest n-grams of each, of which two similar sets
-always share one.
+always share one: first those closest to a consensus, then all that no links join yet.
 """
 
 from __future__ import annotations
@@ -171,8 +171,8 @@ class _Search:
                            F.least(F.col("a.of") - F.col("a.at"), F.col("b.of") - F.col("b.at")) * double >= F.col("a.slack") + F.col("b.slack")])
         return sure, pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
-    def across(self, clusters: DataFrame) -> DataFrame:
-        """Candidate pairs of nodes in different clusters, by their rarest n-grams."""
+    def rarest(self) -> DataFrame:
+        """node, n and the rarest n-grams of every node, of which similar ones share some."""
         common, size, percent = self.common, self.size, self.percent
 
         def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +184,15 @@ class _Search:
                     lists.append(_ordered(grams, common)[: len(grams) - -(-percent * len(grams) // 100) + SHARED].tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.array(sizes, pa.int32()), pa.array(lists, pa.binary())], names=["node", "n", "first"])
 
+        return stored(map_arrow(self.docs.where("text IS NOT NULL"), rarest, "node binary, n int, first binary").where("n > 0").dropDuplicates(["node"]), "ngram-rarest")
+
+    def across(self, first: DataFrame) -> DataFrame:
+        """Candidate pairs of nodes of different clusters that no links join yet, by their rarest n-grams.
+
+        Takes node, n, first (the n-grams), cluster, and root (that of the node's component so far).
+        """
+        percent = self.percent
+
         def spread(table: DataFrame, kept: Members | None = None) -> DataFrame:
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for part in slices(batches, "first", 1 << 20):
@@ -197,16 +206,14 @@ class _Search:
             names = [c for c in table.columns if c != "first"]
             return map_arrow(table, run, ", ".join(["gram long", "at int", *(f"{c} {kind}" for c, kind in table.dtypes if c != "first")]))
 
-        first = map_arrow(self.docs.where("text IS NOT NULL"), rarest, "node binary, n int, first binary").where("n > 0").dropDuplicates(["node"])
-        first = stored(first.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")), "ngram-rarest")
-        # Only n-grams that more than one cluster has can join nodes of two.
-        met = spread(first.select("first", F.xxhash64("cluster").alias("c"))).groupBy("gram").agg(F.min("c").alias("low"), F.max("c").alias("high"))
+        # Only n-grams that more than one component has can join nodes of two.
+        met = spread(first.select("first", F.xxhash64("root").alias("c"))).groupBy("gram").agg(F.min("c").alias("low"), F.max("c").alias("high"))
         met = stored(met.where("low <> high").select("gram"), "ngram-shared")
         rows = spread(first, Members(met, 26, hashed=True)).join(met, "gram", "left_semi")
         rows = stored(rows, "ngram-meetings")
         a, b = rows.alias("a"), rows.alias("b")
         total, whole = F.col("a.n") + F.col("b.n"), 100 + percent
-        pairs = a.join(b, [F.col("a.gram") == F.col("b.gram"), F.col("a.node") < F.col("b.node"), F.col("a.cluster") != F.col("b.cluster"),
+        pairs = a.join(b, [F.col("a.gram") == F.col("b.gram"), F.col("a.node") < F.col("b.node"), F.col("a.cluster") != F.col("b.cluster"), F.col("a.root") != F.col("b.root"),
                            F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent,
                            (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + SHARED - 1) * whole >= total * percent])
         # Similar sets share ceil(total * percent / whole) n-grams, and the first SHARED of them are among these.
@@ -253,8 +260,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     search = _Search(docs, size, percent)
     clusters = search.clusters()
     sure, near = search.within(clusters)
-    links = sure.unionAll(search.verified(near.unionAll(search.across(clusters))))
-    roots = connected_components(links)
+    links = stored(sure.unionAll(search.verified(near)), "ngram-links")
+    first = search.rarest().join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    # Near copies can lie in several clusters: their centres meet first, so that the members need not.
+    centres = first.join(sure.select(F.col("b").alias("node")).distinct(), "node", "left_semi").withColumn("root", F.col("node"))
+    links = links.unionAll(search.verified(search.across(centres)))
+    joined = stored(connected_components(links), "ngram-joined")
+    rest = stored(first.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")), "ngram-rest")
+    roots = connected_components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(search.verified(search.across(rest))))
     named = search.nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = stored(named.join(least, "root").select("node", "component_id"), "ngram-groups")
