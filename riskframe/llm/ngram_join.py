@@ -261,12 +261,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     clusters = search.clusters()
     sure, near = search.within(clusters)
     links = stored(sure.unionAll(search.verified(near)), "ngram-links")
-    first = search.rarest().join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
-    # Near copies can lie in several clusters: their centres meet first, so that the members need not.
-    centres = first.join(sure.select(F.col("b").alias("node")).distinct(), "node", "left_semi").withColumn("root", F.col("node"))
-    links = links.unionAll(search.verified(search.across(centres)))
+    first = search.rarest()
+    # Near copies can lie in several clusters: their centres, one of each, meet first, so that the members need not.
+    centres = stored(sure.select(F.col("b").alias("node")).distinct(), "ngram-centres")
+    alone = first.join(centres, "node", "left_semi").withColumns({"cluster": F.col("node"), "root": F.col("node")})
+    links = links.unionAll(search.verified(search.across(alone)))
     joined = stored(connected_components(links), "ngram-joined")
-    rest = stored(first.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")), "ngram-rest")
+    labels = stored(clusters.join(joined, "node", "full"), "ngram-labels")
+    rest = first.join(labels, "node", "left").withColumns({name: F.coalesce(name, "node") for name in ("cluster", "root")})
     roots = connected_components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(search.verified(search.across(rest))))
     named = search.nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
