@@ -17,7 +17,7 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
-    w = wide_table(spark, root)
+    w = stored_wide(spark, root)
     return P.describe_numeric(w, [c for c in WIDE_COLUMNS if c not in TEXT_COLUMNS])
 
 
@@ -38,7 +38,7 @@ def boxplot_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return P.correlation_matrix(wide_table(spark, root), WIDE_NUMERIC)
+    return P.correlation_matrix(stored_wide(spark, root), WIDE_NUMERIC)
 
 
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:
