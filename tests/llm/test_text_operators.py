@@ -106,6 +106,14 @@ def test_repeated_passages_are_found_and_cut(documents):
     assert words(left[11]) == words(f"{prose(11, 90)} {prose(511, 70)}")
 
 
+def test_columns_of_any_name_survive_the_cut(documents):
+    docs = documents([(1, prose(1, 90)), (2, prose(2, 9) + " " + prose(1, 90)), (3, None)]).selectExpr("*", "'a' AS spans", "'b' AS d_", "'c' AS k_", "'d' AS left", "'e' AS row")
+    kept = repeated_passages.cut_passages(docs, repeated_passages.repeated_passages(docs))
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text, r.spans, r.d_, r.k_, r.left, r.row) for r in kept.collect()} == {
+        (k, text, *"abcde") for k, text in ((1, prose(1, 90)), (2, prose(2, 9) + " "), (3, None))}
+
+
 def test_folding_leaves_only_letters_of_uneven_length(spark):
     letters = [chr(c) for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000]
     rows = spark.createDataFrame([(c, f"\u00c4{c}\u0416") for c in letters], "letter string, text string")
