@@ -38,9 +38,9 @@ def write_archives(pages: DataFrame, path: str, least: int = LEAST_REVISIT_BYTES
 
     Of records with equal payloads of at least ``least`` bytes, the one with the largest page_id is the response and the
     others are revisit records that refer to it. Rows that repeat that page_id all stay responses. A capture's time is
-    page_id seconds after 1970, unless ``pages`` has a timestamp column ``captured``.
+    page_id (modulo 2 ** 32) seconds after 1970, unless ``pages`` has a timestamp column ``captured``.
     """
-    when = F.col("captured") if dict(pages.dtypes).get("captured") == "timestamp" else F.timestamp_seconds(F.coalesce(F.col("page_id"), F.lit(0)))
+    when = F.col("captured") if dict(pages.dtypes).get("captured") == "timestamp" else F.timestamp_seconds(F.pmod(F.coalesce(F.col("page_id"), F.lit(0)), F.lit(1 << 32)))
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce(F.regexp_replace(F.col("url"), r"[\r\n]", ""), F.lit("")).alias("url"),

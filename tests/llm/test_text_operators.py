@@ -222,12 +222,12 @@ def test_variable_length_values_round_trip():
 
 def test_archives_round_trip(spark, tmp_path):
     long, rows = "<p>\r\n\r\nWARC/1.1\r\n</p>é" * 60, []
-    rows = [(1, "http://a.example/x", long), (2, "https://www.a.example/x#top", long), (3, "http://b.example/", None), (4, None, "short"), (5, "http://b.example/?q", "short")]
+    rows = [(1, "http://a.example/x", long), (2, "https://www.a.example/x#top", long), (3, "http://b.example/", None), (4, None, "short"), (5, "http://b.example/?q", "short"), (1 << 62, "http://c.example/", "x")]
     web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "warc"))
     got = web_archive.capture_histories(web_archive.index_runs(spark, str(tmp_path / "warc"))).collect()
     want = {i: (len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest(), "revisit" if i == 1 else "response", 2 if i == 1 else None) for i, _, h in rows}
     assert {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got} == want
-    assert [r.page_id for r in got] == [4, 1, 2, 3, 5]
+    assert [r.page_id for r in got] == [4, 1, 2, 3, 5, 1 << 62]
 
 
 def test_runs_merge_in_order():
