@@ -76,6 +76,12 @@ def _ranks(n: int, probs: Sequence[float]) -> list[tuple[float, int, int]]:
     return [(x, math.floor(x), math.ceil(x)) for x in positions]
 
 
+def _tile_ends(n: int, tiles: Sequence[int]) -> list[tuple[float, int, int]]:
+    """Ranks of the last value of each tile but the last; ``tiles`` holds their number."""
+    ends = [-(-k * n // tiles[0]) - 1 for k in range(1, tiles[0])]
+    return [(end, end, end) for end in ends]
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float] | None]:
     """``{column: [q(p) for p in probs]}`` with linear interpolation between ranks; None for a column without values.
 
@@ -87,6 +93,17 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     return {c: found.get(k) for k, c in enumerate(cols)}
 
 
+def tile_boundaries(df: DataFrame, cols: Sequence[str], tiles: int) -> dict[str, list[float]]:
+    """For each column with values, the last value of each of ``tiles`` equal parts in ascending order, but the last part.
+
+    Like :func:`exact_quantiles`, but always values of the column, never between two.
+    """
+    if not cols:
+        return {}
+    found = _select(df.select(*[F.col(c).cast("double").alias(f"c{k}") for k, c in enumerate(cols)]), _by_column, [tiles], _tile_ends)
+    return {c: found[k] for k, c in enumerate(cols) if k in found}
+
+
 def grouped_quantiles(df: DataFrame, group: str, value: str, groups: Sequence[str], probs: Sequence[float]) -> dict[str, list[float] | None]:
     """Like :func:`exact_quantiles` for one column in long form: quantiles of ``value`` for each of ``groups``."""
     number = F.array_position(F.lit(list(groups)), F.col(group)).cast("int") - 1
@@ -94,7 +111,7 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, groups: Sequence[st
     return {g: found.get(k) for k, g in enumerate(groups)}
 
 
-def _select(rows: DataFrame, items, probs: Sequence[float]) -> dict[int, list[float]]:
+def _select(rows: DataFrame, items, probs: Sequence[float], ranks_of=_ranks) -> dict[int, list[float]]:
     sizes: dict[int, int] = {}
     found: dict[tuple[int, int], float] = {}  # (column, rank) -> value
     open_ranks: dict[int, dict[int, tuple[int, int]]] = {}  # column -> rank -> (bucket, rank within it)
@@ -108,7 +125,7 @@ def _select(rows: DataFrame, items, probs: Sequence[float]) -> dict[int, list[fl
         if wanted is None:
             totals = totals.persist()
             sizes = {r["item"]: r["n"] for r in totals.groupBy("item").agg(F.sum("n").alias("n")).collect()}
-            open_ranks = {k: {rank: (0, rank) for _, low, high in _ranks(n, probs) for rank in (low, high)} for k, n in sizes.items()}
+            open_ranks = {k: {rank: (0, rank) for _, low, high in ranks_of(n, probs) for rank in (low, high)} for k, n in sizes.items()}
         targets = [(k, bucket, rank) for k, ranks in open_ranks.items() for bucket, rank in set(ranks.values())]
         aim = rows.sparkSession.createDataFrame(targets, "k int, earlier long, rank long")
         # One row per column and wanted rank: broadcast.
@@ -133,7 +150,7 @@ def _select(rows: DataFrame, items, probs: Sequence[float]) -> dict[int, list[fl
     out = {}
     for k, n in sizes.items():
         values = []
-        for x, low, high in _ranks(n, probs):
+        for x, low, high in ranks_of(n, probs):
             a, b = found[k, low], found[k, high]
             values.append(a if a == b else (high - x) * a + (x - low) * b)
         out[k] = values
