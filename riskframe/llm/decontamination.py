@@ -6,6 +6,8 @@ differ in at most ``RADIUS`` bits differ in at most two bits in some block, so l
 flipped finds every item within the radius. Candidates are verified by their exact weighted-shingle similarity.
 
 Only windows with enough weight in shingles of the benchmark are fingerprinted: others can't reach the similarity.
+
+An item with fewer words than a shingle has nothing to compare in part; it is found wherever a text has its exact words.
 """
 
 from __future__ import annotations
@@ -58,6 +60,10 @@ class Weights:
         return np.log1p(self.total / counts)
 
 
+def _item_words(items: list[tuple[int, bytes]]) -> Iterator[np.ndarray]:
+    return (words for words, _, _ in column_words(pa.array([text for _, text in items], pa.binary())))
+
+
 def _item_shingles(texts: pa.Array) -> list[np.ndarray]:
     """The shingles of every item; one of fewer than five words has none."""
     return [shingles(w, SHINGLE_WORDS) if len(w) >= SHINGLE_WORDS else w[:0] for w, _, _ in column_words(texts)]
@@ -101,6 +107,11 @@ class Benchmark:
         for k, g in enumerate(grams):
             if len(g):
                 by_size.setdefault(len(g), []).append(k)
+        self.short: dict[int, dict[int, list[int]]] = {}  # words of an item, their hash, ids
+        for item_id, words in zip((i for i, _ in items), _item_words(items)):
+            if 0 < len(words) < SHINGLE_WORDS:
+                same = self.short.setdefault(len(words), {})
+                same.setdefault(int(shingles(words, len(words))[0]), []).append(item_id)
         self.sizes = {size: self._index([(items[k][0], grams[k]) for k in ks], weights) for size, ks in sorted(by_size.items())}
 
     @staticmethod
@@ -120,6 +131,10 @@ class Benchmark:
 
     def search(self, words: np.ndarray, weights: Weights) -> Iterator[tuple[int, int, int, float]]:
         """(item id, first word, words, similarity) of the best window for every item that the text quotes."""
+        for size, short in self.short.items():
+            runs, places = np.unique(shingles(words, size), return_index=True) if len(words) >= size else (words[:0], [])
+            for k in np.flatnonzero(np.isin(runs, np.array(list(short), np.uint64))):
+                yield from ((item, int(places[k]), size, 1.0) for item in short[int(runs[k])])
         grams = shingles(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else words[:0]
         near = np.flatnonzero(self.seen[grams >> np.uint64(42)])
         near = near[self.known[np.minimum(np.searchsorted(self.known, grams[near]), len(self.known) - 1)] == grams[near]]
@@ -159,8 +174,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """Each pair of a document and a benchmark item that it quotes, with the most similar passage.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; extra columns are ignored. NULL and empty texts quote
-    nothing; an item of fewer than five words can't be told from chance and is not searched for. Repeated rows count
-    once. The benchmark is a query set: it is read in blocks of ``ITEMS_AT_ONCE`` items, each searched in all documents.
+    nothing and are not quoted; an item of fewer than five words is quoted by every text that has just these words in a
+    row. Repeated rows count once. The benchmark is a query set: it is read in blocks of ``ITEMS_AT_ONCE`` items, each searched in all documents.
     Every task also holds the shingles that two or more items share, 16 bytes each, so the blocks don't change results.
 
     Columns: doc_id, item_id, start_byte and end_byte of the passage in the UTF-8 text, similarity.

@@ -17,10 +17,10 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import folded, map_arrow, slices, source, stored
+from riskframe.llm.tables import folded, let, map_arrow, slices, source, stored
 
 CELLS = 1 << 16  # of the n-gram table
-MOST_LANGUAGES = 200
+LANGUAGES_AT_ONCE = 200  # whose tables, half a megabyte each, the driver and a task hold
 MOST_EVIDENCE = 40.0  # log-odds that a text alone can give; n-grams of one text aren't independent
 DISCOUNT = 0.1  # what one more n-gram of the same text counts
 PULL = 20.0  # pages by which a level leans on the one above
@@ -35,13 +35,8 @@ def _cells(data: np.ndarray) -> np.ndarray:
     return code >> np.uint32(16)
 
 
-def learn_text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and log-probabilities of n-grams in each, from all ``docs`` (lang, text) of a known language.
-
-    Languages beyond the ``MOST_LANGUAGES`` most frequent are left out; they bound the table that reaches the driver.
-    """
-    counts = docs.where("lang IS NOT NULL AND lang <> ''").groupBy("lang").agg(F.count("*").alias("n"))
-    languages = sorted(r.lang for r in counts.orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect())
+def learn_text_model(docs: DataFrame, languages: list[str]) -> np.ndarray:
+    """Log-probabilities of n-grams in each of ``languages``, from all ``docs`` (lang, text) in them."""
     numbers = {name: k for k, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,33 +55,32 @@ def learn_text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     found = rows.groupBy("language", "cell").agg(F.sum("n").alias("n")).toPandas()  # languages x cells at most
     table = np.full((len(languages), CELLS), 0.5)
     table[found["language"].to_numpy(int), found["cell"].to_numpy(int)] += found["n"].to_numpy(float)
-    return languages, np.log(table / table.sum(1, keepdims=True))
+    return np.log(table / table.sum(1, keepdims=True))
 
 
-def text_evidence(text: Column, model: np.ndarray) -> Column:
-    """Log-likelihood of a text under each language, up to a constant; all 0 for a text without letters."""
+def text_scores(text: Column, model: np.ndarray) -> Column:
+    """Log-likelihood of a text under each language of a model; all 0 for a text without letters."""
 
     @F.arrow_udf("array<double>")
-    def evidence(column: pa.Array) -> pa.Array:
+    def scores(column: pa.Array) -> pa.Array:
         rows = []
         for value in column:
             data = np.frombuffer(value.as_py() or b"", np.uint8)
-            if len(data) < 3 or not model.size:
+            if len(data) < 3:
                 rows.append([0.0] * len(model))
                 continue
             seen = np.bincount(_cells(data), minlength=CELLS)
             used = np.flatnonzero(seen)
-            score = model[:, used] @ seen[used] * DISCOUNT
-            rows.append(np.maximum(score - score.max(), -MOST_EVIDENCE).tolist())
+            rows.append((model[:, used] @ seen[used] * DISCOUNT).tolist())
         return pa.array(rows, pa.list_(pa.float64()))
 
-    return evidence(text)
+    return scores(text)
 
 
 def _posterior(logs: Column) -> Column:
     """Probabilities from log-weights."""
-    weights = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(weights, lambda x: x / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
+    weights = let(F.array_max(logs), lambda top: F.transform(logs, lambda x: F.exp(x - top)))
+    return let(weights, lambda w: let(F.aggregate(w, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(w, lambda x: x / total)))
 
 
 def _mixtures(pages: DataFrame, keys: list[str], languages: int) -> DataFrame:
@@ -102,7 +96,8 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
 
     Columns: page_id, language, probability, by_text (the language that the text alone suggests), declared, host.
     """
-    languages, model = learn_text_model(docs)
+    docs = docs.where("lang IS NOT NULL AND lang <> ''")
+    languages = sorted(r.lang for r in docs.select("lang").distinct().collect())
     html, url = F.coalesce(F.col("html"), F.lit("")), F.lower(F.coalesce(F.col("url"), F.lit("")))
     host = F.regexp_extract(url, r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1)
     rows = pages.select(
@@ -113,7 +108,15 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
     if not languages:
         return rows.select("page_id", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), F.lit(None).cast("string").alias("by_text"), "declared", "host")
     size = len(languages)
-    rows = rows.withColumn("evidence", text_evidence(F.col("text"), model)).drop("text")
+    rows = rows.withColumn("scores", F.array().cast("array<double>"))
+    for first in range(0, size, LANGUAGES_AT_ONCE):
+        block = languages[first : first + LANGUAGES_AT_ONCE]
+        known = docs.where(F.col("lang").isin(block)) if len(block) < size else docs
+        rows = rows.withColumn("scores", F.concat("scores", text_scores(F.col("text"), learn_text_model(known, block))))
+        if first + LANGUAGES_AT_ONCE < size:
+            rows = stored(rows, "page-scores")
+    evidence = let(F.array_max("scores"), lambda top: F.transform("scores", lambda x: F.greatest(x - top, F.lit(-MOST_EVIDENCE))))
+    rows = rows.withColumn("evidence", evidence).drop("text", "scores")
     rows = stored(rows.withColumn("by_text", _posterior(F.col("evidence"))), "page-evidence")
 
     # Each level's mixture, smoothed by the level above: (own sum + PULL * parent) / (own pages + PULL).

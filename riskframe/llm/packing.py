@@ -27,7 +27,6 @@ from riskframe.llm.tables import map_arrow, source, stored, tokenizer_file
 from riskframe.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
-MOST_QUEUES = 64
 
 
 @dataclass
@@ -120,6 +119,13 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return map_arrow(slim, encode, "doc_id long, source string, ids binary, width int, n_tokens long, block int, before long")
 
 
+def _shares(totals: dict[str | None, int], weights: dict[str, float]) -> list[int]:
+    """The weight of every source as a whole number."""
+    named = {s: max(1, round(weights[s] * 1_000_000)) for s in totals if s in weights}
+    tokens, weight = sum(totals[s] for s in named), sum(named.values())
+    return [named.get(s) or (max(1, n * weight // tokens) if named else n) for s, n in totals.items()]
+
+
 def pack(
     docs: DataFrame,
     tokenizer: str,
@@ -130,33 +136,25 @@ def pack(
     """Pack every document (doc_id, source, text) into sequences of ``size`` tokens, one row per piece of a document.
 
     ``weights`` maps sources to target token proportions; by default each source's share of all tokens, so that every
-    sequence mirrors the corpus. Sources that would get under ``size / MOST_QUEUES`` tokens of a sequence, or that
-    ``weights`` leaves out, share one queue; a NULL source counts among them. A NULL text is empty: its piece is the
-    end id alone. Repeated rows are packed each on its own. An empty table gives no rows.
+    sequence mirrors the corpus. A source that ``weights`` leaves out gets as much for each of its tokens as the named
+    ones do together. Documents without a source are a source of their own. One whose share is below a token gets a
+    token in some of the sequences. The driver and every task hold a few numbers per source.
+
+    A NULL text is empty: its piece is the end id alone. Repeated rows are packed each on its own. An empty table gives
+    no rows.
 
     Columns: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, source.
     """
     rows = stored(tokenized(docs, tokenizer, end_id), "packing-ids")
     blocks = stored(rows.groupBy("block", "source").agg(F.sum("n_tokens").alias("tokens")), "packing-blocks")
-    total = blocks.agg(F.sum("tokens")).first()[0] or 0
-    per_source = blocks.where("source IS NOT NULL").groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    if weights:
-        large = per_source.where(F.col("source").isin(sorted(weights, key=weights.get, reverse=True)[: MOST_QUEUES - 1]))
-    else:
-        large = per_source.where(F.col("tokens") * MOST_QUEUES >= total)
-    names = {r.source: r.tokens for r in large.orderBy("source").collect()}  # at most MOST_QUEUES rows
-    totals = [*names.values(), total - sum(names.values())]
-    shares = [max(1, round(weights[s] * 1_000_000)) for s in names] if weights else totals[:-1]
-    shares.append(max(1, sum(shares) * totals[-1] // max(1, sum(totals[:-1]))) if weights else max(1, totals[-1]))
-    schedule, numbers = Schedule(totals, shares, size), {s: k for k, s in enumerate(names)}
-
-    # Queue places: sources in one queue follow each other within a block, blocks follow each other.
-    order = Window.partitionBy("queue").orderBy("block", "source").rowsBetween(Window.unboundedPreceding, -1)
-    queue = F.lit(len(names))
-    for name, k in numbers.items():
-        queue = F.when(F.col("source") == name, k).otherwise(queue)
-    placed = blocks.withColumn("queue", queue).withColumn("queue_place", F.coalesce(F.sum("tokens").over(order), F.lit(0)))
-    placed = stored(placed.select(F.col("block").alias("b"), F.col("source").alias("s"), "queue", "queue_place"), "packing-places")
+    totals = {r.source: r.tokens for r in blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy("source").collect()}
+    schedule = Schedule(list(totals.values()), _shares(totals, weights or {}), size)
+    queues = docs.sparkSession.createDataFrame([(name, k) for k, name in enumerate(totals)], "s string, queue int")
+
+    # Places in a source's queue: blocks follow each other.
+    order = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    placed = blocks.withColumn("queue_place", F.coalesce(F.sum("tokens").over(order), F.lit(0))).join(queues, F.col("source").eqNullSafe(F.col("s")))
+    placed = stored(placed.select(F.col("block").alias("b"), "s", "queue", "queue_place"), "packing-places")
     joined = rows.join(placed, (F.col("block") == F.col("b")) & F.col("source").eqNullSafe(F.col("s")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

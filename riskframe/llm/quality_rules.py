@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import source, stored
+from riskframe.llm.tables import let, source, stored
 
 LEAST_WORDS = 50
 CORE_SHARE = 0.75  # of a group, which the estimate describes
@@ -34,11 +34,6 @@ STATISTICS: dict[str, tuple[Callable[[Column], Column], float]] = {
 WORD = r"[\x20\x09-\x0D]+"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once per row, however often the body uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _repeated_words(words: Column) -> Column:
     """Words covered by three-word windows that occur twice or more.
 
@@ -49,9 +44,9 @@ def _repeated_words(words: Column) -> Column:
     same = lambda s: F.filter(s, lambda x, i: (x.h == F.get(s, i - 1).h) | F.coalesce(x.h == F.get(s, i + 1).h, F.lit(False)))
     covered = lambda p: F.aggregate(
         F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3)))), F.lit(0), lambda a, x: a + x)
-    found = _let(words, lambda w: _let(
+    found = let(words, lambda w: let(
         F.sort_array(F.slice(windows(w), F.lit(1), F.greatest(F.size(w) - 2, F.lit(0)))),
-        lambda s: _let(F.sort_array(F.transform(same(s), lambda x: x.i)), covered)))
+        lambda s: let(F.sort_array(F.transform(same(s), lambda x: x.i)), covered)))
     return found.cast("long")
 
 
@@ -65,8 +60,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "doc_id", "lang", "source",
             F.length(F.regexp_replace("t", WORD, "")).cast("long").alias("word_chars"),
             (F.length("t") - F.length(F.regexp_replace("t", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
-            _let(lines, lambda x: F.struct(F.size(x).alias("lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))).alias("l"),
-            _let(F.array_remove(F.split("t", WORD), ""), lambda w: F.struct(F.size(w).alias("words"), _repeated_words(w).alias("repeated"))).alias("w"),
+            let(lines, lambda x: F.struct(F.size(x).alias("lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))).alias("l"),
+            let(F.array_remove(F.split("t", WORD), ""), lambda w: F.struct(F.size(w).alias("words"), _repeated_words(w).alias("repeated"))).alias("w"),
         )
         .select(
             "doc_id", "lang", "source", F.col("w.words").cast("long").alias("n_words"), "word_chars", "n_symbols",
@@ -90,10 +85,11 @@ def _vector(rows: DataFrame) -> DataFrame:
 def _groups(rows: DataFrame, least: int) -> DataFrame:
     """Add ``group``, which judges a row, and ``informs``, the groups whose estimates the row is part of.
 
-    A row is judged by its language and source, only its language, or the whole corpus, by how many documents there are.
+    A row is judged by its language and source, only its language, or the whole corpus, by how many documents there are
+    that pass the fixed limits: only these make up an estimate.
     It informs each of the three that judges any row.
     """
-    counts = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    counts = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
     languages = counts.groupBy(F.col("lang").alias("l_")).agg(F.sum("n").alias("in_lang"), F.min("n").alias("smallest"))
     corpus = F.lit(not languages.where(F.col("in_lang") < least).isEmpty())
     by_source, by_language = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))

@@ -62,6 +62,11 @@ def joined_evenly(rows: DataFrame, lookup: DataFrame, key: str, by: str, salts:
     return dealt.join(copies, [key, "salt"], "left").drop("salt")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row, however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def folded(text: Column) -> Column:
     """Lower-case UTF-8 bytes of a text in which every byte stays in its place.
 

@@ -58,6 +58,13 @@ def test_small_sources_are_measured_against_all_documents(documents):
     assert {r.doc_id for r in quality_rules.quality_rules(docs).where("kept").collect()} == {*range(300), 3000}
 
 
+def test_short_texts_do_not_make_a_source_large(documents):
+    junk = [(1000 + k, " ".join(f"{w}%%%$$$" for w in prose(k, 80).split())) for k in range(5)]
+    docs = documents([(k, prose(k, 80 + k % 50)) for k in range(300)], "de", "large")
+    docs = docs.unionAll(documents([*junk, *((2000 + k, prose(k, 9)) for k in range(250))], "de", "small"))
+    assert {r.doc_id for r in quality_rules.quality_rules(docs).where("kept").collect()} == {*range(300)}
+
+
 def brute_groups(rows, size: int, percent: int) -> list[tuple]:
     sets = []
     for _, text in rows:
@@ -162,6 +169,17 @@ def test_similarity_does_not_depend_on_item_blocks(spark, documents, monkeypatch
     assert len(whole) == 7 and find() == whole
 
 
+def test_short_items_are_found_as_exact_word_runs(spark, documents):
+    items = [(1, "to be or not"), (2, "Yes"), (3, " \n"), (4, "yes"), (5, "be to"), (6, "x x")]
+    rows = [(1, "He said: To  be\nor NOT to be yes"), (2, "to be or nothing"), (3, "yes x x x"), (4, "yes, x y x"), (5, ""), (6, None), (7, "be to")]
+    found = decontamination.benchmark_matches(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    text = {k: (v or "").lower().split() for k, v in rows}
+    want = {(d, i) for d, w in text.items() for i, item in items for n in [len(item.split())] if n and item.lower().split() in [w[k : k + n] for k in range(len(w) - n + 1)]}
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want)
+    whole = next(r for r in found if (r.doc_id, r.item_id) == (1, 1))
+    assert rows[0][1][whole.start_byte : whole.end_byte] == "To  be\nor NOT" and whole.similarity == 1
+
+
 def test_packing_places_every_token_once(documents):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
@@ -178,6 +196,22 @@ def test_packing_places_every_token_once(documents):
     assert all(ends[k] == 256 for k in range(max(ends))) and max(ends.values()) <= 256
 
 
+def test_every_source_has_its_share_of_every_sequence(documents):
+    path, count = tokenizer_file("word_bpe_49k.json"), 100
+    rows = [(k, prose(k, 60)) for k in range(3 * count)]
+    docs = documents(rows).withColumn("source", F.when(F.col("doc_id") % count > 0, F.format_string("s%d", F.col("doc_id") % count)))
+    weights = {f"s{k}": 1.0 + (k > 50) for k in range(1, 90)}
+    for asked in (None, weights):
+        pieces = packing.pack(docs, path, size=1000, weights=asked).toPandas()
+        total = pieces.groupby("source", dropna=False)["length"].sum()
+        assert len(total) == count and total.sum() == pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
+        share = total if asked is None else total.index.map(lambda s: weights.get(s, 0.0)).to_series(total.index)
+        named = share > 0
+        first = pieces[pieces["sequence_id"] == 0].groupby("source", dropna=False)["length"].sum().reindex(total.index)
+        part = share[named] / share[named].sum() * first[named].sum()
+        assert first[named].sum() > 800 and ((first[named] - part).abs() < 2).all()
+
+
 def test_schedule_keeps_the_target_mixture():
     schedule = packing.Schedule([50_000, 20_000, 3_000], [2, 1, 1], 100)
     served = Counter()
@@ -246,6 +280,20 @@ def test_language_uses_text_then_markup_then_site(spark, data_root):
     assert [got[k] for k in range(5)] == ["de"] * 5 and got[900] == got[901] == "fr" and got[902] in text
 
 
+def test_languages_are_learned_in_blocks(spark, monkeypatch):
+    count = 201
+    # Made up for the test: each language writes with letters of its own.
+    text = lambda k: " ".join(chr(0x4E00 + 40 * k + j % 40) * 3 for j in range(60))
+    docs = spark.createDataFrame([(f"l{k:03d}", text(k)) for k in range(count)], "lang string, text string")
+    pages = spark.createDataFrame([(k, f"http://h{k}.example/", f"<p>{text(k)}</p>") for k in range(count)], "page_id long, url string, html string")
+    assert {r.page_id: r.language for r in language_id.identify(pages, docs).collect()} == {k: f"l{k:03d}" for k in range(count)}
+    few = docs.where("lang < 'l005'")
+    find = lambda: sorted((r.page_id, r.language, round(r.probability, 9)) for r in language_id.identify(pages, few).collect())
+    whole = find()
+    monkeypatch.setattr(language_id, "LANGUAGES_AT_ONCE", 2)
+    assert find() == whole
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     read = lambda name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
     scored = quality_classifier.classify(read("documents"), read("labels"))
