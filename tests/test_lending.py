@@ -1,4 +1,4 @@
-"""Risk bands, drift and owed instalments against plain Python and SQL."""
+"""The lender's jobs against plain Python and SQL."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators.bands import stability_index, weight_of_evidence
+from riskframe.operators.boosting import Settings
+from riskframe.operators.decisions import grade_losses, outcomes_by_group
 from riskframe.plans import lending
 
 
@@ -50,3 +53,55 @@ def test_owed_instalments_match_sql(spark, data_root, folder):
     found, expected = (t.astype("float64").sort_values(keys).reset_index(drop=True) for t in (found, expected))
     assert list(found.columns) == list(expected.columns) and len(found) == len(expected)
     assert ((found - expected).abs().fillna(0) < 0.01).all().all() and (found.isna() == expected.isna()).all().all()
+
+
+def test_losses_by_risk_grade(spark):
+    rows = [(int(k % 6 == 0), (k * 37 % 53) // 2 / 30, 100.25 * (k % 9)) for k in range(47)]
+    out = grade_losses(spark.createDataFrame(rows, "target int, probability double, amt_credit double")).orderBy("grade").collect()
+    ranked = sorted(p for _, p, _ in rows)
+    ends = {ranked[math.ceil(k * len(rows) / 10) - 1] for k in range(1, 10)}
+    members: dict[int, list] = {}
+    for row in rows:
+        members.setdefault(1 + sum(end < row[1] for end in ends), []).append(row)
+    assert [r.grade for r in out] == sorted(members)
+    for r in out:
+        own, safer = members[r.grade], [row for g, group in members.items() if g <= r.grade for row in group]
+        lost = lambda group: sum(c for t, _, c in group if t)
+        assert (r.n_applicants, r.n_defaults) == (len(own), sum(t for t, _, _ in own))
+        assert r.mean_probability == pytest.approx(sum(p for _, p, _ in own) / len(own))
+        assert (r.credit, r.credit_defaulted) == (pytest.approx(sum(c for _, _, c in own)), pytest.approx(lost(own)))
+        assert r.approved_share == pytest.approx(len(safer) / len(rows)) and r.default_rate == r.n_defaults / r.n_applicants
+        assert r.approved_default_rate == pytest.approx(sum(t for t, _, _ in safer) / len(safer))
+        assert r.approved_loss_rate == pytest.approx(lost(safer) / sum(c for _, _, c in safer))
+    free = grade_losses(spark.createDataFrame([(0, 0.5, 0.0)] * 3, "target int, probability double, amt_credit double")).collect()
+    assert [(r.grade, r.n_applicants, r.approved_share, r.approved_loss_rate) for r in free] == [(1, 3, 1.0, None)]
+
+
+def test_outcomes_by_group(spark):
+    rows = [("F", 1, 1), ("F", 1, 0), ("F", 0, 0), ("F", 0, 1), ("F", 0, 0), ("M", 0, 0), ("M", 0, 0), ("X", 1, 1)]
+    decided = spark.createDataFrame(rows, "g string, target int, decision int")
+    out = {(r.attribute, r.level): tuple(r)[2:] for r in outcomes_by_group(decided, {"gender": F.col("g"), "all": F.lit(20)}).collect()}
+    assert out.keys() == {("gender", "F"), ("gender", "M"), ("gender", "X"), ("all", "20")}
+    assert out["gender", "F"] == pytest.approx((5, 2, 0.4, 0.4, 1 / 3, 0.5, 0.6))
+    assert out["gender", "M"] == (2, 0, 0.0, 0.0, 0.0, None, 1.0)
+    assert out["gender", "X"] == (1, 1, 1.0, 1.0, None, 1.0, 0.0)
+    refused = outcomes_by_group(decided.where("decision = 1"), {"gender": F.col("g")}).collect()
+    assert {r.approval_ratio for r in refused} == {None}
+
+
+def test_features_without_a_history_table():
+    features = ["age_years", "n_loans", "total_late_months", "pct_months_late", "max_late_single_loan", "late_payment_ratio", "debt_to_income", "had_any_late", "has_very_late_bureau_loan", "high_credit_utilization"]
+    assert lending.features_needing("bureau_balance", features) == [*features[2:5], *features[7:9]]
+    assert lending.features_needing("bureau", features) == [*features[1:5], *features[6:9]]
+    assert lending.features_needing("previous_application", features) == lending.features_needing("installments_payments", features) == ["late_payment_ratio"]
+    assert lending.features_needing("credit_card_balance", features) == ["high_credit_utilization"]
+
+
+def test_gain_of_the_group_that_carries_the_signal(spark):
+    rows = [(k, int(k * 7919 % 100 < 30), float(k * 7919 % 100), float(k * 31 % 17)) for k in range(600)]
+    table = spark.createDataFrame(rows, "sk_id_curr long, target long, signal double, noise double")
+    groups = {"useful": ["signal"], "useless": ["noise"]}
+    out = {r.source: r for r in lending.gains_of_features(table.where("sk_id_curr < 400"), table.where("sk_id_curr >= 400"), ["signal", "noise"], groups, Settings(rounds=5, depth=3)).collect()}
+    assert out["useful"].auc_full == out["useless"].auc_full == 1 and out["useful"].gain > 0.3 and abs(out["useless"].gain) < 1e-9
+    one = lending.gains_of_features(table, table.where("target = 1"), ["signal", "noise"], groups, Settings(rounds=2, depth=2)).first()
+    assert (one.n_features, one.auc_full, one.auc_without, one.gain) == (1, None, None, None)
