@@ -97,6 +97,32 @@ def test_tables_of_any_size_give_the_same_model(rows, spark):
     assert all(fit.trees != near.trees for fit in others)
 
 
+def test_more_trees_need_no_more_jobs(rows, spark):
+    jobs = []
+    for rounds in (1, 3):
+        spark.sparkContext.setJobGroup(f"boosting-{rounds}", "")
+        B.fit_trials(rows, None, FEATURES, [B.Settings(rounds=rounds, depth=2)], task_rows=0)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_joint_counts_equal_counts_of_each_column(spark):
+    rnd = np.random.default_rng(4)
+    n, widths = 5000, [2, 3, 64, 2, 40]
+    bins = np.array([rnd.integers(0, w, n) for w in widths], np.uint8)
+    bins[1, ::7] = bins[4, ::3] = B.MISSING
+    rows = B.Rows([B.Block(np.arange(n), rnd.integers(0, 2, n).astype(np.int8), np.arange(n) % 5 == 0, bins, rnd.normal(size=n))], widths)
+    assert max(len(group) for group, _, _ in rows.joined) > 1
+    drawn = rows.draw(B.Settings(), 0, 2.0**20)
+    parts = [drawn[::2], drawn[1::4]]
+    (sums,) = rows.histograms(parts, [([0, 1, 2, 4], 64)])
+    for k, column in enumerate([0, 1, 2, 4]):
+        for node, part in enumerate(parts):
+            for kind, values in enumerate((*(slope[part] for slope in rows.slopes), None)):
+                assert sums[kind, k, node].tolist() == np.bincount(bins[column, part], values, B.BINS + 1).tolist()
+
+
 def test_early_stopping_keeps_the_best_round(rows, spark):
     valid = table(spark, 150, 6)
     rounds, model = ML.boost_with_early_stopping(rows, valid, FEATURES, B.Settings(rounds=200, depth=4, rate=0.3), patience=10)
