@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.sources.schemas import ID_COLUMNS, UNIQUE_KEYS
@@ -34,39 +34,38 @@ def _rule_rows(table: str, counts: DataFrame) -> DataFrame:
     )
 
 
+def _row_digest(columns: list[str]) -> list[Column]:
+    """96 bits that tell a row from all others; NULLs count by their place, which hashes leave out."""
+    gaps = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [digest(gaps, *columns) for digest in (F.xxhash64, F.hash)]
+
+
 def check_raw_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Counts of rows, NULL keys, repeated keys, repeated rows and orphans.
 
-    Each table is grouped once by all its columns (distinct rows with their
-    multiplicity); every rule of that table, and its part in the orphan
-    checks of its children, reads the grouped rows, so each table is scanned
-    and shuffled once and the plan reuses that exchange.
+    Repeated rows are told by their digests, so that no whole row is shuffled, and orphans by the number of rows per key.
     """
-    grouped = {name: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) for name, df in tables.items()}
     parts = []
-    for name, g in grouped.items():
-        ids = [c for c in ID_COLUMNS if c in tables[name].columns]
+    for name, df in tables.items():
+        ids = [c for c in ID_COLUMNS if c in df.columns]
         null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ids]) if ids else F.lit(False)
-        rows = F.coalesce(F.sum("_n"), F.lit(0))
-        aggs = [
-            rows.cast("long").alias("rows"),
-            F.coalesce(F.sum(F.when(null_key, F.col("_n"))), F.lit(0)).cast("long").alias("null_key"),
-        ]
+        rows = F.count(F.lit(1))
+        aggs = [rows.alias("rows"), F.count_if(null_key).alias("null_key")]
         key = UNIQUE_KEYS.get(name)
         if key:
-            aggs.append((rows - F.count_distinct(key)).cast("long").alias("repeated_key"))
-        aggs.append(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_row"))
-        parts.append(_rule_rows(name, g.agg(*aggs)))
+            aggs.append((rows - F.count_distinct(key)).alias("repeated_key"))
+        aggs.append((rows - F.count_distinct(*_row_digest(df.columns))).alias("repeated_row"))
+        parts.append(_rule_rows(name, df.agg(*aggs)))
         if name in PARENTS:
             col, parent_names = PARENTS[name]
             parent_keys = reduce(
                 lambda a, b: a.unionByName(b),
-                [grouped[p].select(col) for p in parent_names if p in grouped],
+                [tables[p].select(col) for p in parent_names if p in tables],
             ).distinct()
             orphans = (
-                g.where(F.col(col).isNotNull())
+                df.where(F.col(col).isNotNull())
                 .groupBy(col)  # one row per parent key, so a key with many rows joins as one
-                .agg(F.sum("_n").alias("_n"))
+                .agg(F.count(F.lit(1)).alias("_n"))
                 .join(parent_keys, col, "left_anti")
                 .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan"))
             )
