@@ -153,3 +153,12 @@ def test_one_class_and_columns_without_values(spark):
     (fit,), _ = B.fit_trials(df, df, ["a", "b"], [B.Settings(rounds=5)], patience=2)
     assert fit.aucs[0] is None and fit.best() == 1
     assert model.transform(df.limit(0)).select(F.col("probability")).count() == 0
+
+
+def test_models_fitted_together_equal_those_fitted_alone(rows):
+    plain = B.Settings(rounds=3, depth=3)
+    together = [plain, replace(plain, columns=(0, 2), column_share=0.5), replace(plain, weights=(0.5, 3.0), leaves=4)]
+    found = ML.fit_boosted_together(rows, FEATURES, together)
+    alone = [ML.fit_boosted(rows, FEATURES, plain), ML.fit_boosted(rows, ["a", "c"], replace(plain, column_share=0.5)), ML.fit_boosted(rows, FEATURES, together[2])]
+    for one, other in zip(found, alone):
+        assert one.stages[0].cfg == other.stages[0].cfg and one.stages[0].fitted == other.stages[0].fitted
