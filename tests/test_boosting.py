@@ -162,3 +162,10 @@ def test_models_fitted_together_equal_those_fitted_alone(rows):
     alone = [ML.fit_boosted(rows, FEATURES, plain), ML.fit_boosted(rows, ["a", "c"], replace(plain, column_share=0.5)), ML.fit_boosted(rows, FEATURES, together[2])]
     for one, other in zip(found, alone):
         assert one.stages[0].cfg == other.stages[0].cfg and one.stages[0].fitted == other.stages[0].fitted
+
+
+def test_searches_run_together_find_the_same_trials(rows, spark):
+    valid = table(spark, 150, 6)
+    for kind, (trials, _, chosen) in zip(("depthwise", "leafwise"), tuning.run_searches(rows, valid, FEATURES, ["depthwise", "leafwise"], 3, patience=4)):
+        alone, _, picked = tuning.run_search(rows, valid, FEATURES, kind, 3, patience=4)
+        assert sorted(trials.collect()) == sorted(alone.collect()) and chosen == picked
