@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from riskframe.operators.ranks import exact_quantiles, grouped_quantiles, ordered_bits
+from riskframe.operators.ranks import SHIFTS, _bucket_totals, _by_column, exact_quantiles, grouped_quantiles, ordered_bits
 
 
 def test_bits_keep_the_order_of_doubles():
@@ -38,3 +40,11 @@ def test_grouped_quantiles_equal_percentile(spark):
 
 def test_quantiles_of_an_empty_table(spark):
     assert exact_quantiles(spark.createDataFrame([], "a double"), ["a"], [0.5]) == {"a": None}
+
+
+def test_tasks_count_many_batches_at_a_time(spark):
+    rows = Mock()
+    _bucket_totals(rows, _by_column, SHIFTS[0], None)
+    count = rows.mapInArrow.call_args.args[0]
+    batches = [pa.record_batch({"a": [1.0 + k / 2**30, None]}) for k in range(100)]
+    assert [batch.to_pylist() for batch in count(iter(batches))] == [[{"item": 0, "bucket": 0x3FF0000000000000 >> SHIFTS[0], "n": 100, "low": 1.0, "high": 1.0 + 99 / 2**30}]]
